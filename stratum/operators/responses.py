@@ -7,7 +7,7 @@ through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.payloads import (
@@ -93,22 +93,68 @@ def run_report(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_run(responses: DataFrame, dataset: str) -> DataFrame:
-    """The dataset's run to land: one row with ``run_id``, or no row.
+def _maybe_usable() -> Column:
+    """Cheap test that every usable response passes (no body parsing)."""
+    head = F.substring(F.ltrim(F.col("body")), 1, 1)
+    return (
+        F.col("error").isNull()
+        & F.col("status").between(200, 299)
+        & head.isin("[", "{")
+    )
+
+
+def latest_usable_run(
+    responses: DataFrame, dataset: str, *, candidates: int = 4
+) -> int | None:
+    """The run of ``dataset`` to land, or None when no run has a usable response.
 
     Among runs with at least one usable response, the one whose earliest
     ``fetched_at`` (over all its requests) is latest; ties go to the greater
     ``run_id``.
+
+    Bodies are only parsed where it matters: a first pass ranks the runs by
+    columns alone and keeps the few latest runs that have a response which
+    could be usable (2xx, no error, body starting with ``[`` or ``{``); a
+    second pass parses the bodies of just those runs.  Only when none of them
+    has a usable response are the bodies of all runs checked, so the result
+    is the same as checking every run while the usual refresh parses one
+    run's pages instead of the dataset's whole history.
     """
-    runs = (
-        responses.where(F.col("dataset") == dataset)
-        .groupBy("run_id")
+    mine = responses.where(F.col("dataset") == dataset)
+    ranked = (
+        mine.groupBy("run_id")
+        .agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max(F.coalesce(_maybe_usable(), F.lit(False)).cast("int")).alias("maybe"),
+        )
+        .where(F.col("maybe") == 1)
+        .orderBy(F.col("first_fetched_at").desc(), F.col("run_id").desc())
+        .limit(candidates)
+        .collect()
+    )
+    if not ranked:
+        return None
+    ids = [r["run_id"] for r in ranked]
+    good = {
+        r["run_id"]
+        for r in mine.where(F.col("run_id").isin(ids) & is_usable_response())
+        .select("run_id")
+        .distinct()
+        .collect()
+    }
+    for r in ranked:
+        if r["run_id"] in good:
+            return r["run_id"]
+    if len(ranked) < candidates:
+        return None
+    best = (
+        mine.groupBy("run_id")
         .agg(
             F.min("fetched_at").alias("first_fetched_at"),
-            F.max(is_usable_response().cast("int")).alias("has_usable"),
+            F.max(is_usable_response().cast("int")).alias("usable"),
         )
-        .where(F.col("has_usable") == 1)
+        .where(F.col("usable") == 1)
+        .agg(F.max(F.struct("first_fetched_at", "run_id")).alias("best"))
+        .first()
     )
-    return runs.agg(
-        F.max(F.struct("first_fetched_at", "run_id")).alias("best")
-    ).select(F.col("best.run_id").alias("run_id")).where(F.col("run_id").isNotNull())
+    return None if best is None or best["best"] is None else best["best"]["run_id"]

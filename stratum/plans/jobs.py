@@ -24,7 +24,7 @@ from stratum.operators.responses import decode_records, run_report, usable_respo
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import aggregate, convert, extract, read_silver
 from stratum.plans.reconcile import reconcile
-from stratum.plans.workflow import DatasetLayout, StepLog, refresh
+from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
 from stratum.session import fresh_location
 from stratum.sources.json_files import ARRAY, LINES, inferred_columns, land_json, read_json
 from stratum.sources.parquet_files import read_parquet, read_partitions, write_parquet
@@ -286,14 +286,13 @@ def refresh_every_dataset(spark: SparkSession, root: str) -> DataFrame:
     responses = _responses(spark, root)
     step_log = StepLog(spark, f"{work}/step_log")
     settings = read_table(spark, root, "run_settings").orderBy("dataset").collect()
-    results = []
-    for row in settings:
-        layout = DatasetLayout.from_settings(row.asDict(), f"{work}/storage")
-        gold = refresh(spark, responses, layout, step_log=step_log)
-        results.append(gold.select(F.lit(layout.dataset).alias("dataset"), *gold.columns))
-    out = spark.createDataFrame([], "dataset string, brewery_type string, country string, record_count bigint")
-    for part in results:
-        out = out.unionByName(part)
+    layouts = [DatasetLayout.from_settings(row.asDict(), f"{work}/storage") for row in settings]
+    golds = refresh_many(spark, responses, layouts, step_log=step_log)
+    out = spark.createDataFrame(
+        [], "dataset string, brewery_type string, country string, record_count bigint"
+    )
+    for layout, gold in zip(layouts, golds):
+        out = out.unionByName(gold.select(F.lit(layout.dataset).alias("dataset"), *gold.columns))
     return out
 
 

@@ -4,11 +4,12 @@ silver) and aggregate (silver to gold)."""
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from stratum.operators.responses import (
     is_usable_response,
     latest_usable_run,
 )
-from stratum.session import checkpoint_root
+from stratum.session import fresh_location
 from stratum.sources.json_files import land_json_texts, read_json
 from stratum.sources.parquet_files import read_parquet, write_parquet
 
@@ -46,6 +47,7 @@ class Extracted:
 
     run_id: int | None
     records: DataFrame
+    count: int = 0
 
     @property
     def landed(self) -> bool:
@@ -59,6 +61,7 @@ def extract(
     dataset: str,
     *,
     on_error: str = SKIP,
+    staging: str | None = None,
 ) -> Extracted:
     """Land the records of ``dataset``'s latest usable run as its bronze snapshot.
 
@@ -68,23 +71,24 @@ def extract(
     bronze is touched.  When no run qualifies nothing is written and the
     previous snapshot stays in place.
 
-    The decoded records are checkpointed once, then landed from the
-    checkpoint as JSON Lines (one record text per line, null fields as sent),
-    replacing the previous snapshot.  The returned records are that same
-    checkpoint, so they are exactly what was landed.
+    The decoded records (with their request and position) are written once
+    to a staging table - ``staging``, or a fresh folder below the checkpoint
+    folder - and bronze is landed from it as JSON Lines (one record text per
+    line, null fields as sent), replacing the previous snapshot.  The
+    returned records are read from the staging table, so they are exactly
+    what was landed, and the API responses are parsed only once.
     """
     if on_error not in (SKIP, RAISE):
         raise ValueError(f"on_error must be {SKIP!r} or {RAISE!r}")
-    chosen = latest_usable_run(responses, dataset).collect()
-    if not chosen:
+    run_id = latest_usable_run(responses, dataset)
+    if run_id is None:
         log.warning("dataset %s has no run with a usable response; bronze left as it is", dataset)
         empty = spark.createDataFrame(
             [],
             "request_id bigint, element_index int, id string, name string, "
             "brewery_type string, country string, record string",
         )
-        return Extracted(None, empty)
-    run_id = chosen[0]["run_id"]
+        return Extracted(None, empty, 0)
     pages = responses.where((F.col("dataset") == dataset) & (F.col("run_id") == run_id))
     if on_error == RAISE:
         bad = pages.where(~is_usable_response()).select("request_id").limit(5).collect()
@@ -93,10 +97,14 @@ def extract(
             raise UnusableResponseError(
                 f"run {run_id} of {dataset} has unusable responses (e.g. request_id {ids})"
             )
-    checkpoint_root(spark)
-    records = decode_records(pages).checkpoint(eager=True)
+    staged = staging or fresh_location(spark, "landed-records")
+    counter = Observation(f"landed-{uuid.uuid4().hex[:8]}")
+    decode_records(pages).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite"
+    ).parquet(staged)
+    records = spark.read.parquet(staged)
     land_json_texts(records, bronze_path)
-    return Extracted(run_id, records.select(*LANDED_COLUMNS))
+    return Extracted(run_id, records.select(*LANDED_COLUMNS), counter.get["rows"])
 
 
 def convert(

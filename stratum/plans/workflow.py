@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import random
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -95,6 +97,9 @@ class StepLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # Appends to one folder must not overlap: concurrent writers would
+        # share the committer's temporary folder.
+        self._lock = threading.Lock()
 
     def read(self) -> DataFrame:
         try:
@@ -115,9 +120,9 @@ class StepLog:
             row.get("message"),
             row.get("records_out"),
         ]
-        self.spark.createDataFrame([values], STEP_LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        row_df = self.spark.createDataFrame([values], STEP_LOG_SCHEMA).coalesce(1)
+        with self._lock:
+            row_df.write.mode("append").parquet(self.path)
 
     def progress(self, run_id: int) -> dict:
         """Succeeded steps and attempt counts of one run."""
@@ -169,7 +174,7 @@ def refresh(
     def bronze_step():
         got = extract(spark, responses, layout.bronze, layout.dataset, on_error=on_error)
         carried["landed"] = got.landed
-        return got.records.count() if got.landed else 0
+        return got.count
 
     def silver_step():
         silver = convert(
@@ -228,3 +233,30 @@ def refresh(
 
 def with_table(layout: DatasetLayout, table: str) -> DatasetLayout:
     return replace(layout, table=table)
+
+
+def refresh_many(
+    spark: SparkSession,
+    responses: DataFrame,
+    layouts: list[DatasetLayout],
+    *,
+    step_log: StepLog,
+    on_error: str = SKIP,
+    parallel: int = 4,
+) -> list[DataFrame]:
+    """Refresh several datasets; independent workflows run side by side.
+
+    Each dataset's steps stay in order; different datasets are submitted
+    from separate threads so their Spark jobs share the cluster.  Results
+    come back in the order of ``layouts``; the first failure is raised after
+    all workflows ended.
+    """
+    def one(layout: DatasetLayout) -> DataFrame:
+        return refresh(spark, responses, layout, step_log=step_log, on_error=on_error)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(one, layout) for layout in layouts]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]

@@ -128,3 +128,35 @@ def test_reconciliation_raises_when_gold_is_off(spark):
     bad = good.union(spark.createDataFrame([(None, None, 1)], good.schema))
     with pytest.raises(Exception, match="does not reconcile"):
         reconcile(silver, bad).collect()
+
+
+def test_run_choice_falls_back_past_unusable_candidates(spark):
+    # Responses made up for this test: the five newest runs only sent
+    # truncated JSON, an older run sent a usable page.
+    import datetime as dt
+
+    from stratum.operators.responses import latest_usable_run
+
+    rows = []
+    for i in range(6):
+        body = '[{"id":"1"}]' if i == 0 else '[{"id"'
+        rows.append((i, 100 + i, "breweries", dt.datetime(2026, 5, 1 + i), 200, body, None))
+    rows.append((50, 200, "breweries", dt.datetime(2026, 9, 1), 500, "oops", "HTTPError: 500"))
+    responses = spark.createDataFrame(
+        rows,
+        "request_id long, run_id long, dataset string, fetched_at timestamp_ntz, status int, "
+        "body string, error string",
+    )
+    assert latest_usable_run(responses, "breweries", candidates=4) == 100
+    assert latest_usable_run(responses, "breweries", candidates=1) == 100
+    assert latest_usable_run(responses, "other") is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_choice_matches_python(spark, folder):
+    from stratum.operators.responses import latest_usable_run
+
+    pages = brute.table(data_dir(folder), "api_pages")
+    responses = spark.read.parquet(f"{data_dir(folder)}/api_pages.parquet")
+    for ds in {p["dataset"] for p in pages}:
+        assert latest_usable_run(responses, ds) == brute.latest_run(pages, ds)
