@@ -1,19 +1,25 @@
 """Column expressions (JVM-side, inside whole-stage code generation)."""
 
 from stratum.functions.payloads import (
+    all_records,
     body_kind,
     is_usable_response,
+    parsed_records,
     record_count,
     record_texts,
-    record_fields,
+    transport_ok,
+    usable_records,
 )
 from stratum.functions.records import record_json
 
 __all__ = [
+    "all_records",
     "body_kind",
     "is_usable_response",
+    "parsed_records",
     "record_count",
     "record_texts",
-    "record_fields",
+    "transport_ok",
+    "usable_records",
     "record_json",
 ]

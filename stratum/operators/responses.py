@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.payloads import (
+    all_records,
     body_kind,
     is_usable_response,
-    record_fields,
+    parsed_records,
     record_texts,
+    transport_ok,
 )
 
 # Key fields of a brewery record, extracted as text exactly as sent.
@@ -26,28 +28,50 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return responses.where(is_usable_response())
 
 
+def with_records(responses: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` plus ``_records``: the field maps of a usable response, else NULL.
+
+    The body is parsed in one projection and checked in the next, so the
+    parse result is reused rather than evaluated once per reference; the
+    optimizer keeps the two projections apart because the parse is costly.
+    """
+    parsed = responses.select(
+        *keep, F.when(transport_ok(), parsed_records()).alias("_parsed")
+    )
+    return parsed.select(
+        *keep, F.when(all_records("_parsed"), F.col("_parsed")).alias("_records")
+    )
+
+
 def decode_records(
     responses: DataFrame,
     *,
     keep: tuple[str, ...] = ("request_id",),
-    fields: tuple[str, ...] = KEY_FIELDS,
+    key_fields: tuple[str, ...] = KEY_FIELDS,
 ) -> DataFrame:
     """One row per record of every usable response.
 
     Columns: ``keep`` (copied from the response), ``element_index`` (0-based
     position in the body; an object body is element 0), one text column per
-    name in ``fields`` (NULL when missing or JSON null) and ``record``, the
+    name in ``key_fields`` (NULL when missing or JSON null) and ``record``, the
     record's JSON text.  ``[]`` gives no rows; repeated records are all kept.
     """
-    usable = usable_responses(responses)
-    pairs = usable.select(
+    # Unusable responses get NULL records, which posexplode skips: no filter
+    # runs, so the optimizer has no predicate to copy the parse into.
+    parsed = with_records(responses, keep=(*keep, "body"))
+    pairs = parsed.select(
         *keep,
-        F.posexplode(F.arrays_zip(record_texts("body").alias("t"), record_fields("body").alias("f"))),
+        F.posexplode(
+            F.when(
+                F.col("_records").isNotNull(),
+                F.arrays_zip(record_texts("body").alias("t"), F.col("_records").alias("f")),
+            )
+        ),
     )
     return pairs.select(
         *keep,
         F.col("pos").cast("int").alias("element_index"),
-        *[F.col("col.f")[name].alias(name) for name in fields],
+        *[F.col("col.f")[name].alias(name) for name in key_fields],
         F.col("col.t").alias("record"),
     )
 
@@ -55,12 +79,13 @@ def decode_records(
 def run_report(responses: DataFrame) -> DataFrame:
     """Per ``run_id``: requests, usable and failed responses, empty pages, records.
 
-    One grouped aggregation; each body is classified once per row.
+    One grouped aggregation; each body is parsed once.
     """
-    usable = is_usable_response()
-    n_records = F.when(usable, F.size(record_fields("body"))).otherwise(0)
+    records = with_records(responses, keep=("run_id", "dataset", "fetched_at", "body"))
+    usable = F.col("_records").isNotNull()
+    n_records = F.coalesce(F.size("_records"), F.lit(0))
     empty = usable & (body_kind("body") == "array") & (n_records == 0)
-    flagged = responses.select(
+    flagged = records.select(
         "run_id",
         "dataset",
         "fetched_at",

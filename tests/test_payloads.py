@@ -69,7 +69,7 @@ def test_decode_keeps_order_nulls_and_text(bodies):
     assert not [r for r in rows if r["request_id"] in (2, 6, 9, 100)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_decode_matches_python(spark, folder):
     pages = brute.table(data_dir(folder), "api_pages")
     df = spark.read.parquet(f"{data_dir(folder)}/api_pages.parquet")

@@ -31,7 +31,7 @@ def as_counter(df):
     return collections.Counter({(r["brewery_type"], r["country"]): r["record_count"] for r in df.collect()})
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_refresh_matches_python(spark, folder):
     gold = jobs.refresh_dataset(spark, data_dir(folder))
     assert as_counter(gold) == expected_gold(folder, "breweries")
@@ -152,7 +152,7 @@ def test_run_choice_falls_back_past_unusable_candidates(spark):
     assert latest_usable_run(responses, "other") is None
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_run_choice_matches_python(spark, folder):
     from stratum.operators.responses import latest_usable_run
 
