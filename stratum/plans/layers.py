@@ -115,6 +115,7 @@ def convert(
     partition_column: str = "country",
     schema: StructType | str | None = None,
     empty_schema: StructType | str | None = None,
+    counter: Observation | None = None,
 ) -> DataFrame:
     """Write a bronze JSON snapshot as silver Parquet partitioned by a column.
 
@@ -124,7 +125,7 @@ def convert(
     is written.  Missing partition column raises; both checks happen before
     silver is touched.  Silver is replaced as a whole, so partitions of an
     earlier snapshot do not survive.  Returns silver read back, with the
-    partition column as text.
+    partition column as text; ``counter`` counts the rows written.
     """
     bronze = read_json(spark, bronze_path, schema=schema)
     if not bronze.schema.fields:
@@ -138,7 +139,7 @@ def convert(
         raise ValueError(
             f"bronze snapshot {bronze_path} has no partition column {partition_column!r}"
         )
-    write_parquet(bronze, silver_path, partition_by=[partition_column])
+    write_parquet(bronze, silver_path, partition_by=[partition_column], counter=counter)
     return read_silver(spark, silver_path, bronze.schema, partition_column)
 
 
@@ -186,6 +187,7 @@ def aggregate(
     measure: str = MEASURE,
     silver_schema: StructType | None = None,
     empty_schema: StructType | str | None = None,
+    counter: Observation | None = None,
 ) -> DataFrame:
     """Recompute gold - rows of silver per key combination - and replace it.
 
@@ -197,5 +199,5 @@ def aggregate(
         spark, silver_path, silver_schema, partition_column, empty_schema=empty_schema
     )
     gold = count_by(silver, keys, measure)
-    write_parquet(gold, gold_path)
+    write_parquet(gold, gold_path, counter=counter)
     return read_parquet(spark, gold_path, schema=gold.schema)

@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators.steplog import STEPS, run_progress
@@ -177,17 +177,20 @@ def refresh(
         return got.count
 
     def silver_step():
+        counter = Observation(f"convert-{run_id}-{layout.dataset}")
         silver = convert(
             spark,
             layout.bronze,
             layout.silver,
             partition_column=layout.partition_column,
             empty_schema=EMPTY_RECORD_SCHEMA,
+            counter=counter,
         )
         carried["silver_schema"] = silver.schema
-        return None
+        return counter.get.get("rows")
 
     def gold_step():
+        counter = Observation(f"aggregate-{run_id}-{layout.dataset}")
         aggregate(
             spark,
             layout.silver,
@@ -196,8 +199,9 @@ def refresh(
             partition_column=layout.partition_column,
             silver_schema=carried.get("silver_schema"),
             empty_schema=EMPTY_RECORD_SCHEMA,
+            counter=counter,
         )
-        return None
+        return counter.get.get("rows")
 
     def publish_step():
         publish(spark, layout.gold, database=layout.database, table=layout.table)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +23,7 @@ def write_parquet(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     max_records_per_file: int | None = None,
+    counter: Observation | None = None,
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
@@ -30,12 +31,15 @@ def write_parquet(
     NULL and ``''`` share the default partition and read back as NULL.
     ``mode="overwrite"`` replaces the whole dataset, dropping partitions that
     the new data lacks; ``"errorifexists"`` raises on an existing target and
-    leaves it unchanged.
+    leaves it unchanged.  With ``counter`` the written rows are counted while
+    writing (``counter.get["rows"]`` afterwards), without another pass.
     """
     cols = list(partition_by)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise ValueError(f"partition column(s) {missing} not in {df.columns}")
+    if counter is not None:
+        df = df.observe(counter, F.count(F.lit(1)).alias("rows"))
     out = df.hint("rebalance", *cols) if cols else df
     writer = out.write.mode(mode)
     # Static overwrite: a snapshot replaces every partition, stale ones included.

@@ -160,3 +160,28 @@ def test_run_choice_matches_python(spark, folder):
     responses = spark.read.parquet(f"{data_dir(folder)}/api_pages.parquet")
     for ds in {p["dataset"] for p in pages}:
         assert latest_usable_run(responses, ds) == brute.latest_run(pages, ds)
+
+
+def test_second_refresh_changes_nothing(spark, scratch):
+    responses = spark.read.parquet(f"{data_dir('sf0.01')}/api_pages.parquet")
+    layout = DatasetLayout.under(scratch, "breweries", database="dbtest", table="twice")
+    log = StepLog(spark, f"{scratch}/log")
+    first = as_counter(refresh(spark, responses, layout, step_log=log))
+    second = as_counter(refresh(spark, responses, layout, step_log=log))
+    assert first == second == expected_gold("sf0.01", "breweries")
+    counts = {r["step"]: r["records_out"] for r in log.read().collect()}
+    assert counts["convert"] == sum(first.values())
+    assert counts["aggregate"] == len(first)
+
+
+def test_convert_and_aggregate_run_without_python(spark, scratch):
+    from stratum.sources.parquet_files import read_parquet
+    from stratum.operators.aggregates import count_by
+
+    records = spark.read.parquet(f"{data_dir('odd')}/brewery_records.parquet")
+    land_json(records, f"{scratch}/b")
+    from stratum.sources.json_files import read_json
+
+    for df in (read_json(spark, f"{scratch}/b"), count_by(records, ["brewery_type", "country"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
