@@ -79,7 +79,7 @@ def decode_records(
 def run_report(responses: DataFrame) -> DataFrame:
     """Per ``run_id``: requests, usable and failed responses, empty pages, records.
 
-    One grouped aggregation; each body is parsed once.
+    Each body is parsed once.
     """
     records = with_records(responses, keep=("run_id", "dataset", "fetched_at", "body"))
     usable = F.col("_records").isNotNull()
@@ -93,16 +93,26 @@ def run_report(responses: DataFrame) -> DataFrame:
         empty.alias("empty"),
         n_records.alias("n_records"),
     )
+    # Numeric aggregates per (run, dataset) run as a hash aggregation over
+    # every response; the text column is only reduced on that small result.
+    per_pair = flagged.groupBy("run_id", "dataset").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("usable").alias("usable"),
+        F.count_if("empty").alias("empty_pages"),
+        F.sum("n_records").cast("bigint").alias("records"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
     return (
-        flagged.groupBy("run_id")
+        per_pair.groupBy("run_id")
         .agg(
             F.min("dataset").alias("dataset"),
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if("usable").alias("usable"),
-            F.count_if("empty").alias("empty_pages"),
-            F.sum("n_records").cast("bigint").alias("records"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            F.sum("requests").cast("bigint").alias("requests"),
+            F.sum("usable").cast("bigint").alias("usable"),
+            F.sum("empty_pages").cast("bigint").alias("empty_pages"),
+            F.sum("records").cast("bigint").alias("records"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
         )
         .select(
             "run_id",

@@ -185,3 +185,27 @@ def test_convert_and_aggregate_run_without_python(spark, scratch):
     for df in (read_json(spark, f"{scratch}/b"), count_by(records, ["brewery_type", "country"])):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan
+
+
+@pytest.mark.parametrize("per_page", [1, 7, 50, 100000])
+def test_split_into_pages_does_not_change_gold(spark, per_page):
+    import datetime as dt
+
+    from stratum.operators.aggregates import count_by
+    from stratum.operators.responses import decode_records
+
+    records = brute.table(data_dir("odd"), "brewery_records")
+    texts = [json.dumps(r, default=str) for r in records]
+    pages = []
+    for n, start in enumerate(range(0, len(texts), per_page)):
+        body = "[" + ",".join(texts[start : start + per_page]) + "]"
+        pages.append((n, 1, "breweries", dt.datetime(2026, 6, 1), 200, body, None))
+    responses = spark.createDataFrame(
+        pages,
+        "request_id long, run_id long, dataset string, fetched_at timestamp_ntz, status int, "
+        "body string, error string",
+    )
+    decoded = decode_records(responses)
+    got = {(r[0], r[1]): r[2] for r in count_by(decoded, ["brewery_type", "country"]).collect()}
+    expected = collections.Counter((r["brewery_type"], r["country"]) for r in records)
+    assert got == expected
