@@ -101,3 +101,24 @@ def test_rename_absent_column_raises(spark, records):
     assert rename_columns(gold, {"record_count": "n"}).columns == ["brewery_type", "country", "n"]
     with pytest.raises(ValueError):
         rename_columns(gold, {"nope": "n"})
+
+
+def test_hot_partition_value_is_written_by_many_tasks(spark, scratch):
+    import os
+
+    # One country holds a third of the rows.
+    rows = spark.range(0, 300_000, 1, 32).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("Hot")).otherwise(
+            F.concat(F.lit("C"), (F.col("id") % 50).cast("string"))
+        ).alias("country"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        write_parquet(rows, f"{scratch}/s", partition_by=["country"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    hot = [f for f in os.listdir(f"{scratch}/s/country=Hot") if f.endswith(".parquet")]
+    assert len(hot) > 8
+    assert read_silver(spark, f"{scratch}/s").count() == 300_000
