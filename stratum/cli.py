@@ -1,5 +1,6 @@
 """Command-line jobs, one per step, for ``spark-submit``.
 
+    python -m stratum.cli fetch     --api-url U --dataset D --responses R [--per-page 50]
     python -m stratum.cli extract   --responses R --dataset D --bronze B
     python -m stratum.cli convert   --bronze B --silver S [--partition-column country]
     python -m stratum.cli aggregate --silver S --gold G
@@ -19,6 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from stratum.plans.fetch import fetch_page_range
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import RAISE, SKIP, aggregate, convert, extract
 from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
@@ -28,6 +30,14 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stratum", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="job", required=True)
 
+    f = sub.add_parser("fetch", help="fetch pages 1, 2, ... of an API into the responses table")
+    f.add_argument("--api-url", required=True)
+    f.add_argument("--dataset", required=True)
+    f.add_argument("--responses", required=True)
+    f.add_argument("--per-page", type=int, default=50)
+    f.add_argument("--pages-per-round", type=int, default=64)
+    f.add_argument("--max-pages", type=int, default=100_000)
+
     e = sub.add_parser("extract", help="land a dataset's latest usable run as bronze")
     e.add_argument("--responses", required=True, help="Parquet table of API responses")
     e.add_argument("--dataset", required=True)
@@ -72,7 +82,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = spark or SparkSession.builder.appName(f"stratum-{args.job}").getOrCreate()
-    if args.job == "extract":
+    if args.job == "fetch":
+        run = fetch_page_range(spark, args.api_url, args.responses, args.dataset,
+                               per_page=args.per_page, pages_per_round=args.pages_per_round,
+                               max_pages=args.max_pages)
+        logging.info("fetched run %s", run)
+    elif args.job == "extract":
         got = extract(spark, spark.read.parquet(args.responses), args.bronze, args.dataset,
                       on_error=args.on_error)
         logging.info("run %s: %s records landed", got.run_id, got.count)

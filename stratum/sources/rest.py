@@ -14,6 +14,7 @@ Only the standard library is used, so executors need nothing installed.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import urllib.error
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -68,22 +69,26 @@ def _fetch_once(url: str, timeout: float):
 
 
 def _fetch_batches(url_col: str, threads: int, timeout: float, retries: int, backoff: float):
+    def timed(url):
+        if url is None:
+            return None, None, "no URL", None, None
+        start = time.monotonic()
+        status, body, error = fetch(url, timeout=timeout, retries=retries, backoff=backoff)
+        arrived = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        elapsed = int((time.monotonic() - start) * 1000) if status is not None else None
+        return status, body, error, arrived, elapsed
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
-                results = list(
-                    pool.map(
-                        lambda u: fetch(u, timeout=timeout, retries=retries, backoff=backoff)
-                        if u is not None
-                        else (None, None, "no URL"),
-                        urls,
-                    )
-                )
+                results = list(pool.map(timed, urls))
                 cols = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
                 cols["status"] = pa.array([r[0] for r in results], pa.int32())
                 cols["body"] = pa.array([r[1] for r in results], pa.string())
                 cols["error"] = pa.array([r[2] for r in results], pa.string())
+                cols["fetched_at"] = pa.array([r[3] for r in results], pa.timestamp("us"))
+                cols["elapsed_ms"] = pa.array([r[4] for r in results], pa.int32())
                 yield pa.RecordBatch.from_pydict(cols)
 
     return run
@@ -99,7 +104,8 @@ def fetch_pages(
     retries: int = 0,
     backoff: float = 1.0,
 ) -> DataFrame:
-    """One response row per input row: its columns plus status, body and error.
+    """One response row per input row: its columns plus status, body, error,
+    fetched_at (UTC wall clock) and elapsed_ms (NULL when no response came).
 
     ``partitions`` spreads the URLs over that many tasks (round robin); by
     default the input's partitioning is kept.  Each evaluation fetches again,
@@ -111,10 +117,28 @@ def fetch_pages(
         F.lit(None).cast("int").alias("status"),
         F.lit(None).cast("string").alias("body"),
         F.lit(None).cast("string").alias("error"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(None).cast("int").alias("elapsed_ms"),
     ).schema
     return src.mapInArrow(_fetch_batches(url_col, threads, timeout, retries, backoff), out_schema)
 
 
+def page_urls(
+    spark: SparkSession, api_url: str, *, first_page: int, last_page: int, per_page: int
+) -> DataFrame:
+    """URLs ``api_url?page=N&per_page=M`` for pages first..last, built in Spark."""
+    sep = "&" if "?" in api_url else "?"
+    pages = spark.range(first_page, last_page + 1).select(F.col("id").cast("int").alias("page"))
+    return pages.select(
+        F.concat(
+            F.lit(f"{api_url}{sep}page="), F.col("page").cast("string"),
+            F.lit(f"&per_page={per_page}"),
+        ).alias("url"),
+        "page",
+        F.lit(per_page).alias("per_page"),
+    )
+
+
 class _UrlChunk(InputPartition):
     def __init__(self, urls: list[str]):
         super().__init__(urls)

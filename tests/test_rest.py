@@ -26,8 +26,11 @@ def test_result_does_not_depend_on_split(spark, scratch):
             fh.write(json.dumps([{"id": str(rid)}]))
         rows.append((rid, f"file://{scratch}/{rid}.json"))
     urls = spark.createDataFrame(rows, "request_id long, url string")
-    one = sorted(tuple(r) for r in fetch_pages(urls, partitions=1).collect())
-    many = sorted(tuple(r) for r in fetch_pages(urls, partitions=7, threads=2).collect())
+    cols = ["request_id", "url", "status", "body", "error"]
+    one = sorted(tuple(r) for r in fetch_pages(urls, partitions=1).select(cols).collect())
+    many = sorted(
+        tuple(r) for r in fetch_pages(urls, partitions=7, threads=2).select(cols).collect()
+    )
     assert one == many and len(one) == 20
 
 
