@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.sources.rest import fetch_pages, page_urls
@@ -35,12 +35,15 @@ def fetch_run(
     threads: int = 4,
     timeout: float = 30.0,
     retries: int = 2,
+    counter: Observation | None = None,
 ) -> int:
     """Fetch every URL of ``urls`` (column ``url``) and append the responses.
 
     ``page`` and ``per_page`` are read from the URL's query when the input
-    lacks them.  ``request_id`` is a hash of the run and the URL's position
-    in the run, stable across task retries.  Returns the run id.
+    lacks them.  ``request_id`` is a hash of the run, URL and page, stable
+    across task retries.  With ``counter``, the appended requests and the
+    empty pages among them are counted while writing (``requests`` and
+    ``empty_pages``).  Returns the run id.
     """
     run_id = run_id if run_id is not None else random.getrandbits(62)
     src = urls
@@ -62,7 +65,15 @@ def fetch_run(
     fetched = fetch_pages(
         keyed, partitions=partitions, threads=threads, timeout=timeout, retries=retries
     )
-    fetched.select(*RESPONSE_COLUMNS).write.mode("append").parquet(responses_path)
+    out = fetched.select(*RESPONSE_COLUMNS)
+    if counter is not None:
+        empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
+        out = out.observe(
+            counter,
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.coalesce(empty, F.lit(False))).alias("empty_pages"),
+        )
+    out.write.mode("append").parquet(responses_path)
     return run_id
 
 
@@ -82,26 +93,19 @@ def fetch_page_range(
 
     Pages are fetched in rounds of ``pages_per_round`` (in parallel within a
     round).  A round that contains a page answering ``[]`` ends the run, as
-    does ``max_pages``.  All rounds share one run id.
+    does ``max_pages``; empty pages are counted while each round is written,
+    so the responses table is never read back.  All rounds share one run id.
     """
     run_id = run_id if run_id is not None else random.getrandbits(62)
     first = 1
     while first <= max_pages:
         last = min(first + pages_per_round - 1, max_pages)
         urls = page_urls(spark, api_url, first_page=first, last_page=last, per_page=per_page)
-        fetch_run(spark, urls, responses_path, dataset, run_id=run_id, **fetch_options)
-        done = (
-            spark.read.parquet(responses_path)
-            .where(
-                (F.col("run_id") == run_id)
-                & F.col("page").between(first, last)
-                & (F.col("status") == 200)
-                & (F.trim(F.col("body")) == "[]")
-            )
-            .limit(1)
-            .count()
+        counter = Observation(f"fetch-{run_id}-{first}")
+        fetch_run(
+            spark, urls, responses_path, dataset, run_id=run_id, counter=counter, **fetch_options
         )
-        if done:
+        if counter.get["empty_pages"]:
             break
         first = last + 1
     log.info("run %s of %s fetched pages up to %s", run_id, dataset, min(last, max_pages))

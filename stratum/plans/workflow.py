@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +103,12 @@ class StepLog:
         self._lock = threading.Lock()
 
     def read(self) -> DataFrame:
+        """All attempts logged so far (none when the log does not exist yet)."""
         try:
             return self.spark.read.schema(STEP_LOG_SCHEMA).parquet(self.path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], STEP_LOG_SCHEMA)
 
     def append(self, **row) -> None:
