@@ -32,7 +32,7 @@ def convert_new_files(
     """Convert landing-folder files not converted before; returns the batch count.
 
     A stream needs its schema up front: pass the bronze schema (for example
-    from an earlier inference or a declared contract).  Records lacking the
+    from an earlier inference or a declared schema).  Records lacking the
     partition column land in its default partition, as in the batch convert.
     """
     stream = (

@@ -74,7 +74,8 @@ def test_convert_refuses_empty_snapshot_without_schema(spark, scratch):
 
 
 def test_one_line_array_snapshot_reads_like_lines(spark, scratch):
-    # A single response body landed as it came: one JSON array on one line.
+    # A response body made up for this test, landed as it came: one JSON
+    # array on one line.
     os.makedirs(f"{scratch}/one")
     with open(f"{scratch}/one/breweries.json", "w", encoding="utf-8") as fh:
         fh.write('[{"id":"1","country":"A"},{"id":"2","country":null},{"id":"3"}]')

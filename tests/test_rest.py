@@ -5,6 +5,7 @@ from stratum.sources.rest import RestDataSource, fetch_pages
 
 
 def test_fetch_pages_reads_files_and_reports_failures(spark, scratch):
+    # Page bodies made up for this test.
     bodies = {1: '[{"id":"1"}]', 2: "", 3: '{"id":"Ö"}'}
     for rid, body in bodies.items():
         with open(os.path.join(scratch, f"{rid}.json"), "wb") as fh:
