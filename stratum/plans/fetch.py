@@ -14,6 +14,7 @@ import random
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.metrics import observed
 from stratum.sources.rest import fetch_pages, page_urls
 
 log = logging.getLogger(__name__)
@@ -105,7 +106,7 @@ def fetch_page_range(
         fetch_run(
             spark, urls, responses_path, dataset, run_id=run_id, counter=counter, **fetch_options
         )
-        if counter.get["empty_pages"]:
+        if observed(counter, "empty_pages"):
             break
         first = last + 1
     log.info("run %s of %s fetched pages up to %s", run_id, dataset, min(last, max_pages))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratum.metrics import observed
 from stratum.operators.aggregates import MEASURE, count_by
 from stratum.operators.responses import (
     decode_records,
@@ -104,7 +105,7 @@ def extract(
     ).parquet(staged)
     records = spark.read.parquet(staged)
     land_json_texts(records, bronze_path)
-    return Extracted(run_id, records.select(*LANDED_COLUMNS), counter.get["rows"])
+    return Extracted(run_id, records.select(*LANDED_COLUMNS), observed(counter))
 
 
 def convert(

@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.metrics import observed
 from stratum.operators.steplog import STEPS, run_progress
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import (
@@ -191,7 +192,7 @@ def refresh(
             counter=counter,
         )
         carried["silver_schema"] = silver.schema
-        return counter.get.get("rows")
+        return observed(counter)
 
     def gold_step():
         counter = Observation(f"aggregate-{run_id}-{layout.dataset}")
@@ -205,7 +206,7 @@ def refresh(
             empty_schema=EMPTY_RECORD_SCHEMA,
             counter=counter,
         )
-        return counter.get.get("rows")
+        return observed(counter)
 
     def publish_step():
         publish(spark, layout.gold, database=layout.database, table=layout.table)

@@ -209,3 +209,23 @@ def test_split_into_pages_does_not_change_gold(spark, per_page):
     got = {(r[0], r[1]): r[2] for r in count_by(decoded, ["brewery_type", "country"]).collect()}
     expected = collections.Counter((r["brewery_type"], r["country"]) for r in records)
     assert got == expected
+
+
+def test_run_of_empty_pages_publishes_an_empty_table(spark, scratch):
+    # Responses made up for this test: the latest run only has empty pages.
+    import datetime as dt
+
+    responses = spark.createDataFrame(
+        [
+            (1, 1, "breweries", dt.datetime(2026, 5, 1), 200, '[{"id":"1","brewery_type":"micro","country":"A"}]', None),
+            (2, 2, "breweries", dt.datetime(2026, 6, 1), 200, "[]", None),
+            (3, 2, "breweries", dt.datetime(2026, 6, 1), 200, " [ ] ", None),
+        ],
+        "request_id long, run_id long, dataset string, fetched_at timestamp_ntz, status int, "
+        "body string, error string",
+    )
+    layout = DatasetLayout.under(scratch, "breweries", database="dbtest", table="empty_run")
+    gold = refresh(spark, responses, layout, step_log=StepLog(spark, f"{scratch}/log"))
+    assert gold.columns == ["brewery_type", "country", "record_count"]
+    assert gold.count() == 0
+    assert spark.read.text(layout.bronze).count() == 0
