@@ -81,3 +81,13 @@ def test_one_line_array_snapshot_reads_like_lines(spark, scratch):
         fh.write('[{"id":"1","country":"A"},{"id":"2","country":null},{"id":"3"}]')
     rows = read_json(spark, f"{scratch}/one").orderBy("id").collect()
     assert [(r["id"], r["country"]) for r in rows] == [("1", "A"), ("2", None), ("3", None)]
+
+
+def test_timestamps_and_embedded_json_survive_landing(spark, scratch):
+    events = spark.read.parquet(f"{data_dir('sf0.01')}/events.parquet")
+    land_json(events, f"{scratch}/events")
+    back = read_json(spark, f"{scratch}/events", schema=events.schema)
+    assert back.count() == events.count()
+    assert same_rows(back, events)
+    land_json(events, f"{scratch}/events_arr", layout=ARRAY, max_array_records=3000)
+    assert same_rows(read_json(spark, f"{scratch}/events_arr", schema=events.schema), events)
