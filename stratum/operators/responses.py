@@ -130,11 +130,10 @@ def run_report(responses: DataFrame) -> DataFrame:
 
 def _maybe_usable() -> Column:
     """Cheap test that every usable response passes (no body parsing)."""
-    head = F.substring(F.ltrim(F.col("body")), 1, 1)
     return (
         F.col("error").isNull()
         & F.col("status").between(200, 299)
-        & head.isin("[", "{")
+        & body_kind("body").isNotNull()
     )
 
 

@@ -16,6 +16,8 @@ BODIES = [
     ("{}", True),
     ("[{}]", True),
     (' [ {"a" : 2} ] ', True),
+    ('\n\t\r [{"a": 1}]\n', True),
+    ('\n{"id": "7"}\n', True),
     ("null", False),
     ("5", False),
     ('"text"', False),
@@ -66,7 +68,8 @@ def test_decode_keeps_order_nulls_and_text(bodies):
     assert json.loads(first[0]["record"]) == {"id": "1", "name": None, "x": 1.0, "tags": ["a"]}
     wrapped = [r for r in rows if r["request_id"] == 1]
     assert len(wrapped) == 1 and json.loads(wrapped[0]["record"])["data"] == [{"id": "1"}]
-    assert not [r for r in rows if r["request_id"] in (2, 6, 9, 100)]
+    no_rows = {i for i, (b, ok) in enumerate(BODIES) if not ok or b == "[]"} | {100}
+    assert not [r for r in rows if r["request_id"] in no_rows]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
@@ -105,3 +108,10 @@ def test_run_report_matches_python(spark):
 def test_classification_stays_in_the_jvm(bodies):
     plan = bodies.where(is_usable_response())._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_long_leading_whitespace_is_still_classified(spark):
+    body = " " * 1000 + '[{"id":"1"}]'
+    df = spark.createDataFrame([(1, 200, body, None)], "request_id long, status int, body string, error string")
+    assert df.select(is_usable_response().alias("u")).first()["u"] is True
+    assert decode_records(df).count() == 1
