@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.functions.payloads import is_usable_response, record_count
 from stratum.operators.responses import decode_records, run_report, usable_responses

@@ -3,7 +3,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.plans import jobs
 from stratum.plans.layers import RAISE, UnusableResponseError, extract
@@ -175,7 +174,6 @@ def test_second_refresh_changes_nothing(spark, scratch):
 
 
 def test_convert_and_aggregate_run_without_python(spark, scratch):
-    from stratum.sources.parquet_files import read_parquet
     from stratum.operators.aggregates import count_by
 
     records = spark.read.parquet(f"{data_dir('odd')}/brewery_records.parquet")
