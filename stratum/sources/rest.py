@@ -33,39 +33,56 @@ RESPONSE_SCHEMA = "url string, status int, body string, error string"
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
+# Longest wait a Retry-After header may impose before a retry, in seconds.
+MAX_RETRY_AFTER_S = 120.0
+
+
 def fetch(url: str, *, timeout: float = 30.0, retries: int = 0, backoff: float = 1.0):
     """GET one URL; returns ``(status, body, error)``.
 
     ``file://`` URLs read a local file: status 200 when it was read.  An HTTP
     error status keeps its body and sets ``error``; a transport failure has
     NULL status and body.  Bodies are decoded as UTF-8 (or the declared
-    charset); undecodable bytes are an error.
+    charset); undecodable bytes are an error.  Rate limiting (429), server
+    errors and transport failures are retried up to ``retries`` times,
+    waiting as the server's ``Retry-After`` says (at most
+    ``MAX_RETRY_AFTER_S``) or else ``backoff * 2**n`` seconds.
     """
     attempt = 0
     while True:
-        status, body, error = _fetch_once(url, timeout)
+        status, body, error, retry_after = _fetch_once(url, timeout)
         retryable = error is not None and (status is None or status in RETRY_STATUSES)
         if not retryable or attempt >= retries or url.startswith("file:"):
             return status, body, error
+        wait = backoff * 2**attempt if retry_after is None else min(retry_after, MAX_RETRY_AFTER_S)
         attempt += 1
-        time.sleep(backoff * 2 ** (attempt - 1))
+        time.sleep(wait)
+
+
+def _retry_after(headers) -> float | None:
+    value = headers.get("Retry-After") if headers is not None else None
+    try:
+        return max(0.0, float(value)) if value is not None else None
+    except ValueError:
+        return None
 
 
 def _fetch_once(url: str, timeout: float):
+    """One request: ``(status, body, error, retry_after_seconds)``."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             raw = resp.read()
             charset = resp.headers.get_content_charset() or "utf-8"
             status = getattr(resp, "status", None) or 200
-            return status, raw.decode(charset), None
+            return status, raw.decode(charset), None, None
     except urllib.error.HTTPError as e:
         try:
             body = e.read().decode(e.headers.get_content_charset() or "utf-8")
         except Exception:
             body = None
-        return e.code, body, f"HTTPError: {e.code} {e.reason}"
+        return e.code, body, f"HTTPError: {e.code} {e.reason}", _retry_after(e.headers)
     except Exception as e:
-        return None, None, f"{type(e).__name__}: {e}"
+        return None, None, f"{type(e).__name__}: {e}", None
 
 
 def _fetch_batches(url_col: str, threads: int, timeout: float, retries: int, backoff: float):

@@ -49,3 +49,33 @@ def test_rest_data_source(spark, scratch):
     got = {r["url"]: (r["status"], r["body"]) for r in df.collect()}
     assert got[f"file://{path}"] == (200, "[]")
     assert got[f"file://{scratch}/none"] == (None, None)
+
+
+def test_retries_follow_retry_after(monkeypatch):
+    from stratum.sources import rest
+
+    # Answers of a made-up API: rate limited twice, then a page.
+    answers = [
+        (429, '{"message":"Too Many Requests"}', "HTTPError: 429", 3.0),
+        (503, "busy", "HTTPError: 503", None),
+        (200, "[]", None, None),
+    ]
+    waits = []
+    monkeypatch.setattr(rest, "_fetch_once", lambda url, timeout: answers.pop(0))
+    monkeypatch.setattr(rest.time, "sleep", waits.append)
+    assert rest.fetch("https://api.example.test/p", retries=3, backoff=0.5) == (200, "[]", None)
+    assert waits == [3.0, 1.0]
+
+
+def test_no_retry_for_client_errors(monkeypatch):
+    from stratum.sources import rest
+
+    calls = []
+
+    def answer(url, timeout):
+        calls.append(url)
+        return 404, "not found", "HTTPError: 404", None
+
+    monkeypatch.setattr(rest, "_fetch_once", answer)
+    assert rest.fetch("https://api.example.test/p", retries=5)[0] == 404
+    assert len(calls) == 1
