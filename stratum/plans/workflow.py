@@ -196,7 +196,7 @@ def refresh(
 
     def gold_step():
         counter = Observation(f"aggregate-{run_id}-{layout.dataset}")
-        aggregate(
+        gold = aggregate(
             spark,
             layout.silver,
             layout.gold,
@@ -206,10 +206,17 @@ def refresh(
             empty_schema=EMPTY_RECORD_SCHEMA,
             counter=counter,
         )
+        carried["gold_schema"] = gold.schema
         return observed(counter)
 
     def publish_step():
-        publish(spark, layout.gold, database=layout.database, table=layout.table)
+        publish(
+            spark,
+            layout.gold,
+            database=layout.database,
+            table=layout.table,
+            schema=carried.get("gold_schema"),
+        )
         return None
 
     actions: dict[str, Callable[[], int | None]] = {
