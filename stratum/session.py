@@ -25,11 +25,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting is an error, because a machine-local folder would not be visible
     to the executors.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have
+        # the setting itself.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a folder that all executors share"
+        ) from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
