@@ -9,3 +9,12 @@ paths, so any step can be re-run on its own.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python tasks (HTTP fetch, array
+# landing) are shipped with their code, so executors need not have the
+# package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
