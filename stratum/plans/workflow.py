@@ -130,15 +130,21 @@ class StepLog:
             row_df.write.mode("append").parquet(self.path)
 
     def progress(self, run_id: int) -> dict:
-        """Succeeded steps and attempt counts of one run."""
+        """Succeeded steps, attempt counts and whether extract landed, for one run.
+
+        A succeeded extract with NULL ``records_out`` found nothing to land.
+        """
         run = self.read().where(F.col("run_id") == run_id)
         done = run_progress(run).collect()
-        attempts = {
-            r["step"]: r["n"]
-            for r in run.groupBy("step").agg(F.count_distinct("step_run_id").alias("n")).collect()
-        }
+        per_step = run.groupBy("step").agg(
+            F.count_distinct("step_run_id").alias("n"),
+            F.max(F.when(F.col("state") == "SUCCEEDED", F.col("records_out").isNotNull()))
+            .alias("landed"),
+        ).collect()
+        attempts = {r["step"]: r["n"] for r in per_step}
+        landed = {r["step"]: r["landed"] for r in per_step}.get("extract")
         ok = {s: bool(done and done[0][f"ok_{s}"]) for s in STEPS}
-        return {"ok": ok, "attempts": attempts}
+        return {"ok": ok, "attempts": attempts, "landed": bool(landed)}
 
 
 def _now() -> dt.datetime:
@@ -162,8 +168,8 @@ def refresh(
     """Run (or resume) the workflow for ``layout.dataset``; return gold's table.
 
     A new ``run_id`` starts from extract.  An existing one resumes from the
-    first step that has no succeeded attempt in ``step_log``; a finished run
-    is left as it is.  A failed step is logged and re-raised, leaving later
+    first step that has no succeeded attempt in ``step_log``; a finished run,
+    or one whose extract found nothing to land, is left as it is.  A failed step is logged and re-raised, leaving later
     layers untouched.  When the dataset has no usable run, nothing is landed,
     earlier layers stay and an empty result is returned.  ``stop_after``
     ends the run after the named step (the remaining steps stay pending).
@@ -174,12 +180,16 @@ def refresh(
     else:
         state = step_log.progress(run_id)
         done, attempts = state["ok"], state["attempts"]
+        if done["extract"] and not state["landed"]:
+            log.warning("run %s landed nothing for %s; nothing to resume", run_id, layout.dataset)
+            return _empty_gold(spark)
     carried: dict = {}
 
     def bronze_step():
         got = extract(spark, responses, layout.bronze, layout.dataset, on_error=on_error)
         carried["landed"] = got.landed
-        return got.count
+        # NULL records_out marks a run that found nothing to land.
+        return got.count if got.landed else None
 
     def silver_step():
         counter = Observation(f"convert-{run_id}-{layout.dataset}")

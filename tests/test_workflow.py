@@ -104,7 +104,7 @@ def test_resume_after_failed_step(spark, scratch):
     land_json(records, layout.bronze)
     log = StepLog(spark, f"{scratch}/log")
     log.append(run_id=5, dataset="breweries", step="extract", attempt=1, state="SUCCEEDED",
-               started_at=None, ended_at=None)
+               started_at=None, ended_at=None, records_out=records.count())
     broken = DatasetLayout(**{**layout.__dict__, "partition_column": "no_such_column"})
     with pytest.raises(ValueError):
         refresh(spark, records, broken, step_log=log, run_id=5)
@@ -227,3 +227,15 @@ def test_run_of_empty_pages_publishes_an_empty_table(spark, scratch):
     assert gold.columns == ["brewery_type", "country", "record_count"]
     assert gold.count() == 0
     assert spark.read.text(layout.bronze).count() == 0
+
+
+def test_resume_of_a_run_that_landed_nothing_does_nothing(spark, scratch):
+    responses = spark.read.parquet(f"{data_dir('sf0.01')}/api_pages.parquet")
+    layout = DatasetLayout.under(scratch, "no_such_dataset", database="dbtest", table="nothing")
+    log = StepLog(spark, f"{scratch}/log")
+    assert refresh(spark, responses, layout, step_log=log, run_id=None).count() == 0
+    run = log.read().first()
+    assert run["step"] == "extract" and run["records_out"] is None
+    assert refresh(spark, responses, layout, step_log=log, run_id=run["run_id"]).count() == 0
+    assert log.read().count() == 1
+    assert not os.path.exists(layout.silver)
