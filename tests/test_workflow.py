@@ -81,8 +81,8 @@ def test_dataset_without_usable_run_keeps_layers(spark, scratch):
     assert not os.path.exists(f"{scratch}/bronze")
 
 
-def test_every_dataset_gets_its_own_gold(spark):
-    folder = "sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_dataset_gets_its_own_gold(spark, folder):
     out = jobs.refresh_every_dataset(spark, data_dir(folder))
     got = collections.defaultdict(collections.Counter)
     for r in out.collect():
