@@ -239,3 +239,60 @@ def test_resume_of_a_run_that_landed_nothing_does_nothing(spark, scratch):
     assert refresh(spark, responses, layout, step_log=log, run_id=run["run_id"]).count() == 0
     assert log.read().count() == 1
     assert not os.path.exists(layout.silver)
+
+
+def test_cancelled_run_resumes_without_partial_layers(spark, scratch):
+    import threading
+    import time as _time
+
+    from pyspark.sql import functions as F
+
+    # Records made up for this test, enough for the write to take a while.
+    records = spark.range(0, 400_000, 1, 16).select(
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("micro")).otherwise(F.lit("brewpub")).alias("brewery_type"),
+        F.concat(F.lit("C"), (F.col("id") % 40).cast("string")).alias("country"),
+        F.sha2(F.col("id").cast("string"), 512).alias("payload"),
+    )
+    layout = DatasetLayout.under(scratch, "breweries", database="dbtest", table="cancelled")
+    land_json(records, layout.bronze)
+    log = StepLog(spark, f"{scratch}/log")
+    log.append(run_id=9, dataset="breweries", step="extract", attempt=1, state="SUCCEEDED",
+               started_at=None, ended_at=None, records_out=400_000)
+    sc = spark.sparkContext
+    outcome = {}
+
+    def run():
+        sc.setJobGroup("stoppable", "refresh to be cancelled")
+        try:
+            refresh(spark, records, layout, step_log=log, run_id=9)
+            outcome["finished"] = True
+        except Exception as e:
+            outcome["error"] = e
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    # Stop the run while silver is being written.
+    deadline = _time.monotonic() + 120
+    while not os.path.exists(f"{layout.silver}/_temporary") and _time.monotonic() < deadline:
+        if not worker.is_alive():
+            break
+        _time.sleep(0.01)
+    # Cancelling only reaches jobs running at that instant; keep cancelling
+    # until the run has died, as a killed application would.
+    while worker.is_alive():
+        sc.cancelJobGroup("stoppable")
+        worker.join(0.02)
+    assert "error" in outcome
+    if os.path.exists(layout.silver):
+        try:
+            visible = spark.read.parquet(layout.silver).count()
+        except Exception:
+            visible = 0
+        assert visible in (0, 400_000)
+    gold = refresh(spark, records, layout, step_log=log, run_id=9)
+    got = as_counter(gold)
+    assert sum(got.values()) == 400_000
+    assert len(got) == 80 and {("micro", f"C{c}") for c in range(40)} <= set(got)
+    states = {(r["step"], r["state"]) for r in log.read().collect()}
+    assert ("convert", "SUCCEEDED") in states and ("publish", "SUCCEEDED") in states
