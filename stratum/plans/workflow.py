@@ -58,6 +58,15 @@ class DatasetLayout:
     database: str = DEFAULT_DATABASE
     table: str = DEFAULT_TABLE
     partition_column: str = "country"
+    # When set, each run writes gold to a folder of its own (``<gold>.v<run>``)
+    # and the catalog entry is moved to it in one step, so table readers see
+    # the previous gold until the new one is complete.  Earlier versions stay
+    # for the storage's lifecycle rules to expire.
+    versioned_gold: bool = False
+
+    def gold_of_run(self, run_id: int) -> str:
+        """Where a run writes gold."""
+        return f"{self.gold}.v{run_id}" if self.versioned_gold else self.gold
 
     @classmethod
     def under(cls, root: str, dataset: str, **kwargs) -> DatasetLayout:
@@ -209,7 +218,7 @@ def refresh(
         gold = aggregate(
             spark,
             layout.silver,
-            layout.gold,
+            layout.gold_of_run(run_id),
             keys=GOLD_KEYS,
             partition_column=layout.partition_column,
             silver_schema=carried.get("silver_schema"),
@@ -222,7 +231,7 @@ def refresh(
     def publish_step():
         publish(
             spark,
-            layout.gold,
+            layout.gold_of_run(run_id),
             database=layout.database,
             table=layout.table,
             schema=carried.get("gold_schema"),

@@ -296,3 +296,24 @@ def test_cancelled_run_resumes_without_partial_layers(spark, scratch):
     assert len(got) == 80 and {("micro", f"C{c}") for c in range(40)} <= set(got)
     states = {(r["step"], r["state"]) for r in log.read().collect()}
     assert ("convert", "SUCCEEDED") in states and ("publish", "SUCCEEDED") in states
+
+
+def test_versioned_gold_moves_the_table_in_one_step(spark, scratch):
+    records = spark.read.parquet(f"{data_dir('odd')}/brewery_records.parquet")
+    layout = DatasetLayout.under(scratch, "breweries", database="dbtest", table="versioned",
+                                 versioned_gold=True)
+    log = StepLog(spark, f"{scratch}/log")
+    land_json(records, layout.bronze)
+    for run in (21, 22):
+        log.append(run_id=run, dataset="breweries", step="extract", attempt=1, state="SUCCEEDED",
+                   started_at=None, ended_at=None, records_out=1)
+    first = refresh(spark, records, layout, step_log=log, run_id=21)
+    before = as_counter(first)
+    land_json(records.where("brewery_type = 'micro'"), layout.bronze)
+    refresh(spark, records, layout, step_log=log, run_id=22, stop_after="aggregate")
+    # Gold of run 22 is written but not published: the table still shows run 21.
+    assert as_counter(spark.table("dbtest.versioned")) == before
+    after = as_counter(refresh(spark, records, layout, step_log=log, run_id=22))
+    micro = [r for r in brute.table(data_dir("odd"), "brewery_records") if r["brewery_type"] == "micro"]
+    assert after == brute.gold_of_records(micro)
+    assert os.path.exists(layout.gold_of_run(21)) and os.path.exists(layout.gold_of_run(22))
