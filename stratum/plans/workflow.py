@@ -122,19 +122,26 @@ class StepLog:
             return self.spark.createDataFrame([], STEP_LOG_SCHEMA)
 
     def append(self, **row) -> None:
-        values = [
-            random.getrandbits(63),
-            row["run_id"],
-            row["dataset"],
-            row["step"],
-            row["attempt"],
-            row["state"],
-            row["started_at"],
-            row.get("ended_at"),
-            row.get("message"),
-            row.get("records_out"),
-        ]
-        row_df = self.spark.createDataFrame([values], STEP_LOG_SCHEMA).coalesce(1)
+        """Append one attempt; the row is built from literals, without Python tasks."""
+        values = {
+            "step_run_id": random.getrandbits(63),
+            "run_id": row["run_id"],
+            "dataset": row["dataset"],
+            "step": row["step"],
+            "attempt": row["attempt"],
+            "state": row["state"],
+            "started_at": row["started_at"],
+            "ended_at": row.get("ended_at"),
+            "message": row.get("message"),
+            "records_out": row.get("records_out"),
+        }
+        cols = []
+        for field in self.spark.createDataFrame([], STEP_LOG_SCHEMA).schema.fields:
+            v = values[field.name]
+            if isinstance(v, dt.datetime):
+                v = v.isoformat(sep=" ")
+            cols.append(F.lit(v).cast(field.dataType).alias(field.name))
+        row_df = self.spark.range(1).select(*cols)
         with self._lock:
             row_df.write.mode("append").parquet(self.path)
 

@@ -104,5 +104,13 @@ def read_json(
 def inferred_columns(spark: SparkSession, path: str) -> DataFrame:
     """Column names and lower-case type names that inference gives a snapshot."""
     schema = read_json(spark, path).schema
-    rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    rows = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+        for f in schema.fields
+    ]
+    if not rows:
+        return spark.range(0).select(
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit(None).cast("string").alias("data_type"),
+        )
+    return spark.range(1).select(F.inline(F.array(*rows)))
