@@ -7,7 +7,7 @@ through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.payloads import (
@@ -128,12 +128,25 @@ def run_report(responses: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_usable() -> Column:
-    """Cheap test that every usable response passes (no body parsing)."""
+def ranked_runs(responses: DataFrame, dataset: str) -> DataFrame:
+    """Runs of ``dataset`` that got at least one 2xx answer without an error,
+    latest first (by earliest ``fetched_at``, then ``run_id``).
+
+    Only small columns are read - never ``body`` - so ranking costs a scan of
+    metadata columns, not of the response bodies.  Every run with a usable
+    response is among them.
+    """
+    transport = F.coalesce(transport_ok(), F.lit(False)).cast("int")
     return (
-        F.col("error").isNull()
-        & F.col("status").between(200, 299)
-        & body_kind("body").isNotNull()
+        responses.where(F.col("dataset") == dataset)
+        .groupBy("run_id")
+        .agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max(transport).alias("maybe"),
+        )
+        .where(F.col("maybe") == 1)
+        .orderBy(F.col("first_fetched_at").desc(), F.col("run_id").desc())
+        .select("run_id", "first_fetched_at")
     )
 
 
@@ -147,25 +160,15 @@ def latest_usable_run(
     ``run_id``.
 
     Bodies are only parsed where it matters: a first pass ranks the runs by
-    columns alone and keeps the few latest runs that have a response which
-    could be usable (2xx, no error, body starting with ``[`` or ``{``); a
-    second pass parses the bodies of just those runs.  Only when none of them
+    small columns alone (``ranked_runs``) and keeps the few latest runs with a
+    2xx answer without error; a second pass reads and parses the bodies of
+    just those runs.  Only when none of them
     has a usable response are the bodies of all runs checked, so the result
     is the same as checking every run while the usual refresh parses one
     run's pages instead of the dataset's whole history.
     """
     mine = responses.where(F.col("dataset") == dataset)
-    ranked = (
-        mine.groupBy("run_id")
-        .agg(
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max(F.coalesce(_maybe_usable(), F.lit(False)).cast("int")).alias("maybe"),
-        )
-        .where(F.col("maybe") == 1)
-        .orderBy(F.col("first_fetched_at").desc(), F.col("run_id").desc())
-        .limit(candidates)
-        .collect()
-    )
+    ranked = ranked_runs(responses, dataset).limit(candidates).collect()
     if not ranked:
         return None
     ids = [r["run_id"] for r in ranked]

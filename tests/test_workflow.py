@@ -317,3 +317,13 @@ def test_versioned_gold_moves_the_table_in_one_step(spark, scratch):
     micro = [r for r in brute.table(data_dir("odd"), "brewery_records") if r["brewery_type"] == "micro"]
     assert after == brute.gold_of_records(micro)
     assert os.path.exists(layout.gold_of_run(21)) and os.path.exists(layout.gold_of_run(22))
+
+
+def test_run_ranking_does_not_read_bodies(spark):
+    from stratum.operators.responses import ranked_runs
+
+    responses = spark.read.parquet(f"{data_dir('sf0.01')}/api_pages.parquet")
+    plan = ranked_runs(responses, "breweries")._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "body" not in scan.split("ReadSchema")[1]
+    assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset,breweries)]" in scan
