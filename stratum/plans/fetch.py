@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import logging
 import random
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.metrics import observed
-from stratum.sources.rest import fetch_pages, page_urls
+from stratum.sources.rest import fetch_pages
 
 log = logging.getLogger(__name__)
 
@@ -55,29 +55,47 @@ def fetch_run(
             "per_page", F.expr("try_cast(parse_url(url, 'QUERY', 'per_page') AS INT)")
         )
     keyed = src.select(
-        F.abs(F.xxhash64(F.lit(run_id), F.col("url"), F.col("page"), F.col("per_page")))
-        .alias("request_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(dataset).alias("dataset"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
         "url",
         "page",
         "per_page",
     )
-    fetched = fetch_pages(
-        keyed, partitions=partitions, threads=threads, timeout=timeout, retries=retries
-    )
-    out = fetched.select(*RESPONSE_COLUMNS)
+    metrics = []
     if counter is not None:
         empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
-        out = out.observe(
-            counter,
+        metrics = [
             F.count(F.lit(1)).alias("requests"),
             F.count_if(F.coalesce(empty, F.lit(False))).alias("empty_pages"),
-        )
-    out.write.mode("append").parquet(responses_path)
+        ]
+    _append_responses(
+        keyed, responses_path, metrics, counter,
+        partitions=partitions, threads=threads, timeout=timeout, retries=retries,
+    )
     return run_id
 
 
+def _append_responses(
+    urls: DataFrame,
+    responses_path: str,
+    metrics: list[Column],
+    counter: Observation | None,
+    **fetch_options,
+) -> None:
+    """Fetch (dataset, run_id, url, page, per_page) rows and append the responses.
+
+    ``request_id`` hashes the run, URL and page, so it is stable across task
+    retries.  ``metrics`` are observed into ``counter`` while writing.
+    """
+    keyed = urls.select(
+        F.abs(F.xxhash64("run_id", "url", "page", "per_page")).alias("request_id"), "*"
+    )
+    out = fetch_pages(keyed, **fetch_options).select(*RESPONSE_COLUMNS)
+    if counter is not None and metrics:
+        out = out.observe(counter, *metrics)
+    out.write.mode("append").parquet(responses_path)
+
+
 def fetch_page_range(
     spark: SparkSession,
     api_url: str,
@@ -90,24 +108,98 @@ def fetch_page_range(
     run_id: int | None = None,
     **fetch_options,
 ) -> int:
-    """Fetch pages 1, 2, ... of a paged API until a round holds an empty page.
+    """Fetch pages 1, 2, ... of one paged API until a round holds an empty page.
 
-    Pages are fetched in rounds of ``pages_per_round`` (in parallel within a
-    round).  A round that contains a page answering ``[]`` ends the run, as
-    does ``max_pages``; empty pages are counted while each round is written,
-    so the responses table is never read back.  All rounds share one run id.
+    The one-API case of ``fetch_page_ranges``; returns the run id.
     """
-    run_id = run_id if run_id is not None else random.getrandbits(62)
+    ids = fetch_page_ranges(
+        spark,
+        [(dataset, api_url, per_page)],
+        responses_path,
+        pages_per_round=pages_per_round,
+        max_pages=max_pages,
+        run_ids=None if run_id is None else {dataset: run_id},
+        **fetch_options,
+    )
+    return ids[dataset]
+
+
+def fetch_page_ranges(
+    spark: SparkSession,
+    apis: Sequence[tuple[str, str, int]],
+    responses_path: str,
+    *,
+    pages_per_round: int = 64,
+    max_pages: int = 100_000,
+    run_ids: Mapping[str, int] | None = None,
+    partitions: int | None = None,
+    threads: int = 4,
+    timeout: float = 30.0,
+    retries: int = 2,
+) -> dict[str, int]:
+    """Fetch pages 1, 2, ... of several paged APIs until each answers an empty page.
+
+    ``apis`` holds ``(dataset, api_url, per_page)``, one entry per dataset.
+    Each round is one Spark job over the next ``pages_per_round`` pages of
+    every API still being fetched, so the pages of all datasets are fetched
+    in parallel and the number of jobs is that of the longest API, not the
+    sum over all of them.  An API stops after the round in which one of its
+    pages answered ``[]``, or at ``max_pages``; which APIs answered an empty
+    page is observed while the round is written, so the responses table is
+    never read back.  Each dataset gets one run id for all its rounds
+    (``run_ids`` may fix them); returns the run ids by dataset.
+    """
+    names = [a[0] for a in apis]
+    if len(set(names)) != len(names):
+        raise ValueError("give one API per dataset")
+    fixed = dict(run_ids or {})
+    ids = {ds: fixed.get(ds, random.getrandbits(62)) for ds in names}
+    active = list(apis)
     first = 1
-    while first <= max_pages:
+    while active and first <= max_pages:
         last = min(first + pages_per_round - 1, max_pages)
-        urls = page_urls(spark, api_url, first_page=first, last_page=last, per_page=per_page)
-        counter = Observation(f"fetch-{run_id}-{first}")
-        fetch_run(
-            spark, urls, responses_path, dataset, run_id=run_id, counter=counter, **fetch_options
+        urls = _round_urls(spark, [(ds, ids[ds], url, pp) for ds, url, pp in active], first, last)
+        counter = Observation(f"fetch-round-{random.getrandbits(32):08x}-{first}")
+        empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
+        _append_responses(
+            urls,
+            responses_path,
+            [F.collect_set(F.when(empty, F.col("dataset"))).alias("ended")],
+            counter,
+            partitions=partitions,
+            threads=threads,
+            timeout=timeout,
+            retries=retries,
         )
-        if observed(counter, "empty_pages"):
-            break
+        ended = set(counter.get.get("ended") or [])
+        active = [a for a in active if a[0] not in ended]
+        log.info("pages %s-%s fetched; %s APIs ended, %s go on", first, last, len(ended), len(active))
         first = last + 1
-    log.info("run %s of %s fetched pages up to %s", run_id, dataset, min(last, max_pages))
-    return run_id
+    return ids
+
+
+def _round_urls(
+    spark: SparkSession, apis: list[tuple[str, int, str, int]], first: int, last: int
+) -> DataFrame:
+    """(dataset, run_id, url, page, per_page) for pages first..last of every API.
+
+    Built from literals over ``spark.range`` (one row per API and page), so no
+    Python task is needed and the rows spread over the default parallelism.
+    """
+    width = last - first + 1
+
+    def pick(values):
+        return F.array(*[F.lit(v) for v in values])[F.floor(F.col("id") / width).cast("int")]
+
+    prefixes = [f"{url}{'&' if '?' in url else '?'}page=" for _, _, url, _ in apis]
+    page = (F.col("id") % width + first).cast("int")
+    per_page = pick([pp for *_, pp in apis]).cast("int")
+    return spark.range(len(apis) * width).select(
+        pick([ds for ds, *_ in apis]).alias("dataset"),
+        pick([run for _, run, *_ in apis]).cast("bigint").alias("run_id"),
+        F.concat(
+            pick(prefixes), page.cast("string"), F.lit("&per_page="), per_page.cast("string")
+        ).alias("url"),
+        page.alias("page"),
+        per_page.alias("per_page"),
+    )

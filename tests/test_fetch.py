@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from stratum.plans.fetch import fetch_page_range, fetch_run
+from stratum.plans.fetch import fetch_page_range, fetch_page_ranges, fetch_run
 from stratum.plans.layers import extract
 
 
@@ -46,3 +46,33 @@ def test_fetch_page_range_stops_at_empty_page(spark, scratch):
     )
     table = spark.read.parquet(f"{scratch}/responses").where(F.col("run_id") == run)
     assert sorted(r["page"] for r in table.collect()) == [1, 2, 3, 4]
+
+
+def test_fetch_page_ranges_stops_each_api_after_its_empty_page(spark, scratch):
+    # Two made-up APIs: "short" answers [] on page 2, "long" on page 5.
+    bodies = {
+        "short": {1: json.dumps([{"id": "s1"}]), 2: "[]"},
+        "long": {n: json.dumps([{"id": f"l{n}"}]) for n in range(1, 5)} | {5: "[]"},
+    }
+    for api, pages in bodies.items():
+        folder = os.path.join(scratch, api)
+        os.makedirs(folder)
+        for n, body in pages.items():
+            with open(os.path.join(folder, f"api?page={n}&per_page=3"), "w", encoding="utf-8") as fh:
+                fh.write(body)
+    apis = [(api, f"file://{scratch}/{api}/api", 3) for api in bodies]
+    runs = fetch_page_ranges(
+        spark, apis, f"{scratch}/responses", pages_per_round=2, run_ids={"short": 7}
+    )
+    assert runs["short"] == 7 and runs["long"] != 7
+    table = spark.read.parquet(f"{scratch}/responses").collect()
+    pages = {(r["dataset"], r["page"]) for r in table}
+    # "short" ends with the first round; "long" with the round of pages 5-6.
+    assert pages == {("short", 1), ("short", 2)} | {("long", n) for n in range(1, 7)}
+    assert {(r["dataset"], r["run_id"]) for r in table} == {
+        ("short", 7), ("long", runs["long"])
+    }
+    assert len({r["request_id"] for r in table}) == len(table)
+    by_page = {(r["dataset"], r["page"]): r for r in table}
+    assert by_page[("long", 4)]["body"] == bodies["long"][4]
+    assert by_page[("long", 6)]["status"] is None and by_page[("long", 6)]["error"]
