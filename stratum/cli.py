@@ -1,6 +1,7 @@
 """Command-line jobs, one per step, for ``spark-submit``.
 
     python -m stratum.cli fetch     --api-url U --dataset D --responses R [--per-page 50]
+    python -m stratum.cli fetch-all --settings T --responses R [--per-page 50]
     python -m stratum.cli extract   --responses R --dataset D --bronze B
     python -m stratum.cli convert   --bronze B --silver S [--partition-column country]
     python -m stratum.cli aggregate --silver S --gold G
@@ -20,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stratum.plans.fetch import fetch_page_range
+from stratum.plans.fetch import fetch_page_range, fetch_page_ranges
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import RAISE, SKIP, aggregate, convert, extract
 from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
@@ -38,6 +39,15 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--pages-per-round", type=int, default=64)
     f.add_argument("--max-pages", type=int, default=100_000)
 
+    fa = sub.add_parser(
+        "fetch-all", help="fetch every dataset of a settings table, all APIs in shared rounds"
+    )
+    fa.add_argument("--settings", required=True, help="Parquet table of run settings")
+    fa.add_argument("--responses", required=True)
+    fa.add_argument("--per-page", type=int, default=50)
+    fa.add_argument("--pages-per-round", type=int, default=64)
+    fa.add_argument("--max-pages", type=int, default=100_000)
+
     e = sub.add_parser("extract", help="land a dataset's latest usable run as bronze")
     e.add_argument("--responses", required=True, help="Parquet table of API responses")
     e.add_argument("--dataset", required=True)
@@ -87,6 +97,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                                per_page=args.per_page, pages_per_round=args.pages_per_round,
                                max_pages=args.max_pages)
         logging.info("fetched run %s", run)
+    elif args.job == "fetch-all":
+        rows = spark.read.parquet(args.settings).select("dataset", "api_url").collect()
+        apis = [(r["dataset"], r["api_url"], args.per_page) for r in rows]
+        runs = fetch_page_ranges(spark, apis, args.responses,
+                                 pages_per_round=args.pages_per_round, max_pages=args.max_pages)
+        logging.info("fetched runs %s", runs)
     elif args.job == "extract":
         got = extract(spark, spark.read.parquet(args.responses), args.bronze, args.dataset,
                       on_error=args.on_error)

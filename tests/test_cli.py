@@ -20,3 +20,26 @@ def test_step_jobs_chain(spark, scratch):
     records = [rec for p in rows if p["run_id"] == run and brute.usable(p)
                for rec in brute.parse_body(p["body"])]
     assert got == brute.gold_of_records(records)
+
+
+def test_fetch_all_fetches_every_configured_dataset(spark, scratch):
+    import json
+    import os
+
+    # Made-up settings and API pages: "a" has two pages of records, "b" one.
+    pages = {"a": [[{"id": "a1"}], [{"id": "a2"}]], "b": [[{"id": "b1"}]]}
+    for ds, bodies in pages.items():
+        os.makedirs(f"{scratch}/{ds}")
+        for n, body in enumerate(bodies + [[]], start=1):
+            with open(f"{scratch}/{ds}/api?page={n}&per_page=5", "w", encoding="utf-8") as fh:
+                fh.write(json.dumps(body))
+    spark.createDataFrame(
+        [(ds, f"file://{scratch}/{ds}/api") for ds in pages], "dataset string, api_url string"
+    ).write.parquet(f"{scratch}/settings")
+    assert main(["fetch-all", "--settings", f"{scratch}/settings", "--responses",
+                 f"{scratch}/r", "--per-page", "5", "--pages-per-round", "2"], spark) == 0
+    got = spark.read.parquet(f"{scratch}/r").collect()
+    ok = {(r["dataset"], r["page"]): json.loads(r["body"]) for r in got if r["status"] == 200}
+    assert ok == {("a", 1): pages["a"][0], ("a", 2): pages["a"][1], ("a", 3): [],
+                  ("b", 1): pages["b"][0], ("b", 2): []}
+    assert {r["dataset"] for r in got if r["status"] is None} == {"a"}
