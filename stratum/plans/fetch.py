@@ -189,7 +189,7 @@ def _round_urls(
     width = last - first + 1
 
     def pick(values):
-        return F.array(*[F.lit(v) for v in values])[F.floor(F.col("id") / width).cast("int")]
+        return F.array(*[F.lit(v) for v in values])[F.expr(f"CAST(id DIV {width} AS INT)")]
 
     prefixes = [f"{url}{'&' if '?' in url else '?'}page=" for _, _, url, _ in apis]
     page = (F.col("id") % width + first).cast("int")

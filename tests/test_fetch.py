@@ -76,3 +76,16 @@ def test_fetch_page_ranges_stops_each_api_after_its_empty_page(spark, scratch):
     by_page = {(r["dataset"], r["page"]): r for r in table}
     assert by_page[("long", 4)]["body"] == bodies["long"][4]
     assert by_page[("long", 6)]["status"] is None and by_page[("long", 6)]["error"]
+
+
+def test_round_urls_cover_every_api_and_page(spark):
+    from stratum.plans.fetch import _round_urls
+
+    apis = [("a", 1, "https://api.example.test/v1/a", 20),
+            ("b", 2, "https://api.example.test/v1/b?key=k", 50)]
+    got = {tuple(r) for r in _round_urls(spark, apis, 9, 11).collect()}
+    assert got == {
+        (ds, run, f"{url}{'&' if '?' in url else '?'}page={p}&per_page={pp}", p, pp)
+        for ds, run, url, pp in apis
+        for p in (9, 10, 11)
+    }
