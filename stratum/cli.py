@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--settings", required=True, help="Parquet table of run settings")
     m.add_argument("--storage-root", required=True, help='prefix of bucket names, e.g. "s3a://"')
     m.add_argument("--step-log", required=True)
-    m.add_argument("--parallel", type=int, default=4)
+    m.add_argument("--parallel", type=int, default=8)
     return p
 
 

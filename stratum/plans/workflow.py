@@ -280,12 +280,14 @@ def refresh_many(
     *,
     step_log: StepLog,
     on_error: str = SKIP,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> list[DataFrame]:
     """Refresh several datasets; independent workflows run side by side.
 
     Each dataset's steps stay in order; different datasets are submitted
-    from separate threads so their Spark jobs share the cluster.  Results
+    from separate threads so their Spark jobs share the cluster; at most
+    ``parallel`` workflows run at once, since each one's jobs and step-log
+    appends are submitted by the driver.  Results
     come back in the order of ``layouts``; the first failure is raised after
     all workflows ended.
     """
