@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--responses", required=True)
     f.add_argument("--per-page", type=int, default=50)
     f.add_argument("--pages-per-round", type=int, default=64)
+    f.add_argument("--max-pages-per-round", type=int, default=None,
+                   help="let rounds double in size up to this many pages")
     f.add_argument("--max-pages", type=int, default=100_000)
 
     fa = sub.add_parser(
@@ -46,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     fa.add_argument("--responses", required=True)
     fa.add_argument("--per-page", type=int, default=50)
     fa.add_argument("--pages-per-round", type=int, default=64)
+    fa.add_argument("--max-pages-per-round", type=int, default=None,
+                    help="let rounds double in size up to this many pages")
     fa.add_argument("--max-pages", type=int, default=100_000)
 
     e = sub.add_parser("extract", help="land a dataset's latest usable run as bronze")
@@ -95,13 +99,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.job == "fetch":
         run = fetch_page_range(spark, args.api_url, args.responses, args.dataset,
                                per_page=args.per_page, pages_per_round=args.pages_per_round,
+                               max_pages_per_round=args.max_pages_per_round,
                                max_pages=args.max_pages)
         logging.info("fetched run %s", run)
     elif args.job == "fetch-all":
         rows = spark.read.parquet(args.settings).select("dataset", "api_url").collect()
         apis = [(r["dataset"], r["api_url"], args.per_page) for r in rows]
         runs = fetch_page_ranges(spark, apis, args.responses,
-                                 pages_per_round=args.pages_per_round, max_pages=args.max_pages)
+                                 pages_per_round=args.pages_per_round,
+                                 max_pages_per_round=args.max_pages_per_round,
+                                 max_pages=args.max_pages)
         logging.info("fetched runs %s", runs)
     elif args.job == "extract":
         got = extract(spark, spark.read.parquet(args.responses), args.bronze, args.dataset,

@@ -104,6 +104,7 @@ def fetch_page_range(
     *,
     per_page: int = 50,
     pages_per_round: int = 64,
+    max_pages_per_round: int | None = None,
     max_pages: int = 100_000,
     run_id: int | None = None,
     **fetch_options,
@@ -117,6 +118,7 @@ def fetch_page_range(
         [(dataset, api_url, per_page)],
         responses_path,
         pages_per_round=pages_per_round,
+        max_pages_per_round=max_pages_per_round,
         max_pages=max_pages,
         run_ids=None if run_id is None else {dataset: run_id},
         **fetch_options,
@@ -130,6 +132,7 @@ def fetch_page_ranges(
     responses_path: str,
     *,
     pages_per_round: int = 64,
+    max_pages_per_round: int | None = None,
     max_pages: int = 100_000,
     run_ids: Mapping[str, int] | None = None,
     partitions: int | None = None,
@@ -148,16 +151,24 @@ def fetch_page_ranges(
     page is observed while the round is written, so the responses table is
     never read back.  Each dataset gets one run id for all its rounds
     (``run_ids`` may fix them); returns the run ids by dataset.
+
+    With ``max_pages_per_round`` above ``pages_per_round`` the round size
+    doubles after each round up to that cap, so a long API takes a number
+    of jobs that grows with the logarithm of its length up to the cap and
+    linearly beyond it, at the price of up to one larger round of requests
+    past the end of the data.
     """
     names = [a[0] for a in apis]
     if len(set(names)) != len(names):
         raise ValueError("give one API per dataset")
     fixed = dict(run_ids or {})
     ids = {ds: fixed.get(ds, random.getrandbits(62)) for ds in names}
+    cap = max(pages_per_round, max_pages_per_round or pages_per_round)
+    size = pages_per_round
     active = list(apis)
     first = 1
     while active and first <= max_pages:
-        last = min(first + pages_per_round - 1, max_pages)
+        last = min(first + size - 1, max_pages)
         urls = _round_urls(spark, [(ds, ids[ds], url, pp) for ds, url, pp in active], first, last)
         counter = Observation(f"fetch-round-{random.getrandbits(32):08x}-{first}")
         empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
@@ -175,6 +186,7 @@ def fetch_page_ranges(
         active = [a for a in active if a[0] not in ended]
         log.info("pages %s-%s fetched; %s APIs ended, %s go on", first, last, len(ended), len(active))
         first = last + 1
+        size = min(size * 2, cap)
     return ids
 
 

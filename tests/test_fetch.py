@@ -89,3 +89,19 @@ def test_round_urls_cover_every_api_and_page(spark):
         for ds, run, url, pp in apis
         for p in (9, 10, 11)
     }
+
+
+def test_fetch_page_ranges_rounds_grow_up_to_the_cap(spark, scratch):
+    # A made-up API whose data ends at page 6.
+    os.makedirs(f"{scratch}/api")
+    for n in range(1, 13):
+        body = json.dumps([{"id": str(n)}]) if n < 6 else "[]"
+        with open(f"{scratch}/api/api?page={n}&per_page=2", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    fetch_page_ranges(
+        spark, [("grow", f"file://{scratch}/api/api", 2)], f"{scratch}/responses",
+        pages_per_round=1, max_pages_per_round=4,
+    )
+    pages = sorted(r["page"] for r in spark.read.parquet(f"{scratch}/responses").collect())
+    # Rounds 1, 2-3, 4-7: the round holding page 6 is the last one.
+    assert pages == list(range(1, 8))
