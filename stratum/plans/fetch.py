@@ -134,6 +134,7 @@ def fetch_page_ranges(
     pages_per_round: int = 64,
     max_pages_per_round: int | None = None,
     max_pages: int = 100_000,
+    max_failed_rounds: int = 2,
     run_ids: Mapping[str, int] | None = None,
     partitions: int | None = None,
     threads: int = 4,
@@ -157,6 +158,10 @@ def fetch_page_ranges(
     of jobs that grows with the logarithm of its length up to the cap and
     linearly beyond it, at the price of up to one larger round of requests
     past the end of the data.
+
+    An API none of whose pages got a 2xx answer in ``max_failed_rounds``
+    rounds in a row is given up (its failed requests stay in the table), so
+    an API that is down is not asked for every page up to ``max_pages``.
     """
     names = [a[0] for a in apis]
     if len(set(names)) != len(names):
@@ -166,23 +171,35 @@ def fetch_page_ranges(
     cap = max(pages_per_round, max_pages_per_round or pages_per_round)
     size = pages_per_round
     active = list(apis)
+    failed_rounds = {ds: 0 for ds in names}
     first = 1
     while active and first <= max_pages:
         last = min(first + size - 1, max_pages)
         urls = _round_urls(spark, [(ds, ids[ds], url, pp) for ds, url, pp in active], first, last)
         counter = Observation(f"fetch-round-{random.getrandbits(32):08x}-{first}")
         empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
+        ok = F.col("status").between(200, 299)
         _append_responses(
             urls,
             responses_path,
-            [F.collect_set(F.when(empty, F.col("dataset"))).alias("ended")],
+            [
+                F.collect_set(F.when(empty, F.col("dataset"))).alias("ended"),
+                F.collect_set(F.when(ok, F.col("dataset"))).alias("answered"),
+            ],
             counter,
             partitions=partitions,
             threads=threads,
             timeout=timeout,
             retries=retries,
         )
-        ended = set(counter.get.get("ended") or [])
+        metrics = counter.get
+        ended = set(metrics.get("ended") or [])
+        answered = set(metrics.get("answered") or [])
+        for ds, *_ in active:
+            failed_rounds[ds] = 0 if ds in answered else failed_rounds[ds] + 1
+            if failed_rounds[ds] >= max_failed_rounds and ds not in ended:
+                log.warning("no page of %s answered in %s rounds; giving up", ds, failed_rounds[ds])
+                ended.add(ds)
         active = [a for a in active if a[0] not in ended]
         log.info("pages %s-%s fetched; %s APIs ended, %s go on", first, last, len(ended), len(active))
         first = last + 1

@@ -105,3 +105,17 @@ def test_fetch_page_ranges_rounds_grow_up_to_the_cap(spark, scratch):
     pages = sorted(r["page"] for r in spark.read.parquet(f"{scratch}/responses").collect())
     # Rounds 1, 2-3, 4-7: the round holding page 6 is the last one.
     assert pages == list(range(1, 8))
+
+
+def test_fetch_page_ranges_gives_up_on_an_api_that_never_answers(spark, scratch):
+    # "down" has no page at all; "up" answers one page and then [].
+    os.makedirs(f"{scratch}/up")
+    for n, body in {1: json.dumps([{"id": "u1"}]), 2: "[]"}.items():
+        with open(f"{scratch}/up/api?page={n}&per_page=2", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    apis = [("down", f"file://{scratch}/down/api", 2), ("up", f"file://{scratch}/up/api", 2)]
+    fetch_page_ranges(spark, apis, f"{scratch}/responses", pages_per_round=2)
+    got = spark.read.parquet(f"{scratch}/responses").collect()
+    assert sorted(r["page"] for r in got if r["dataset"] == "down") == [1, 2, 3, 4]
+    assert all(r["status"] is None and r["error"] for r in got if r["dataset"] == "down")
+    assert sorted(r["page"] for r in got if r["dataset"] == "up") == [1, 2]
