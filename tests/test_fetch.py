@@ -119,3 +119,12 @@ def test_fetch_page_ranges_gives_up_on_an_api_that_never_answers(spark, scratch)
     assert sorted(r["page"] for r in got if r["dataset"] == "down") == [1, 2, 3, 4]
     assert all(r["status"] is None and r["error"] for r in got if r["dataset"] == "down")
     assert sorted(r["page"] for r in got if r["dataset"] == "up") == [1, 2]
+
+
+def test_fetch_page_ranges_needs_one_api_per_dataset(spark, scratch):
+    import pytest
+
+    apis = [("same", "https://api.example.test/a", 5), ("same", "https://api.example.test/b", 5)]
+    with pytest.raises(ValueError):
+        fetch_page_ranges(spark, apis, f"{scratch}/responses")
+    assert not os.path.exists(f"{scratch}/responses")
