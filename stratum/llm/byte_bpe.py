@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.arrow import binary_column
+from stratum.llm.arrow import binary_column, row_groups
 from stratum.llm.pretokens import WordTable, encoded_chunks
 from stratum.llm.worker import per_process
 
@@ -151,7 +151,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_column: str = "ids") ->
             sizes[token] = len(text)
         starts = np.cumsum(sizes) - sizes
         every = np.frombuffer(b"".join(texts[t] for t in sorted(texts)), np.uint8)
-        for batch in batches:
+        for batch in row_groups(batches, ids_column, 1 << 22):
             column = batch[ids_column].fill_null(b"")
             counts = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]) // 4
             first = np.frombuffer(column.buffers()[1], np.int32)[column.offset] if len(column) else 0
