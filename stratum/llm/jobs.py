@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm.byte_bpe import byte_bpe_digests
+from stratum.llm.line_rules import line_rule_verdicts
 from stratum.llm.packing import packed_piece_digests
 from stratum.llm.token_shards import token_shard_digests
 from stratum.sources.tables import read_table
@@ -23,3 +24,8 @@ def pack_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def store_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as compressed token shards and read back."""
     return token_shard_digests(read_table(spark, folder, "documents"))
+
+
+def judge_by_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document, and which the quality rules keep."""
+    return line_rule_verdicts(read_table(spark, folder, "documents"))

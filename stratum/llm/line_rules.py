@@ -2,8 +2,8 @@
 
 All of it is Spark expressions; texts never leave the JVM.
 
-Lines are compared without regard to case, runs of digits or white space, and
-punctuation at their ends.  For each host, the distinct documents that hold a
+Lines are compared without regard to case, digits and white space at their ends.
+For each host, the distinct documents that hold a
 line are counted.  A line above the limit is boilerplate and is removed; a
 document that little is left of is rejected.  Copies of one document would make
 all its lines look like boilerplate, so a line is left alone if most documents
@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.session import checkpoint_root
+
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"\x20\x09-\x0D"
 #: Documents of one host that may hold a line.
 MAX_DOCUMENTS = 10
-#: A document is depleted when fewer words, or a smaller share of them, are left.
-MIN_WORDS_LEFT = 10
+#: A document is depleted when fewer characters, or a smaller share of them, are left.
+MIN_CHARS_LEFT = 50
 MIN_SHARE_LEFT = 0.2
 
 
@@ -33,19 +35,18 @@ def _text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def line_key(host: Column, line: Column) -> Column:
-    """Hash of a host and a normalised line."""
-    plain = F.regexp_replace(F.lower(line), f"[0-9]+|[{BLANKS}]+", " ")
-    return F.xxhash64(host, F.btrim(plain, F.lit(" .,;:!?*#|-")))
-
-
 def _lines(text: Column) -> Column:
     """The lines that have a word."""
-    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\x0c\r")) != "")
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
 
 
-def _keyed(lines: Column, host: Column) -> Column:
-    return F.transform(lines, lambda x: F.struct(line_key(host, x).alias("key"), F.size(_words(x)).alias("words")))
+def line_keys(text: Column, host: Column) -> Column:
+    """``key`` and ``chars`` of every line: a hash of host and normalised line, null for blank lines."""
+    plain = F.regexp_replace(F.lower(text), r"[0-9]+|[\x09\x0B-\x0D]+", " ")
+    return F.transform(
+        F.transform(F.split(plain, "\n"), lambda line: F.trim(line)),
+        lambda line: F.struct(F.when(line != "", F.xxhash64(host, line)).alias("key"), F.length(line).alias("chars")),
+    )
 
 
 def _repeated_window_words(hashes: Column) -> Column:
@@ -78,29 +79,29 @@ def word_statistics(
 
     Columns: the id, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
-    five-word windows that the text holds twice or more) and ``lines`` (key and
-    number of words of each line).
+    five-word windows that the text holds twice or more) and ``lines``, as from
+    ``line_keys``.
     """
     text = _text(text_column)
     parts = docs.select(
         F.col(id_column).alias("id"),
-        F.col(host_column).alias("host"),
         _words(text).alias("words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        _lines(text).alias("lines"),
-    )
+        _lines(text).alias("full_lines"),
+        line_keys(text, F.col(host_column)).alias("lines"),
+    ).withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     windows = F.transform(
-        F.slice("words", 1, F.greatest(F.size("words") - 4, F.lit(0))),
-        lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, 5))),
+        F.slice("hashes", 1, F.greatest(F.size("hashes") - 4, F.lit(0))),
+        lambda word, i: F.xxhash64(word, *(F.get("hashes", i + k) for k in range(1, 5))),
     )
     counts = parts.select(
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("windows"),
-        _keyed(F.col("lines"), F.col("host")).alias("lines"),
+        "lines",
     )
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return counts.select(
@@ -122,14 +123,17 @@ def boilerplate_lines(
     host_column: str = "source",
 ) -> DataFrame:
     """``keys`` of the boilerplate lines in each document, by ``id``; documents without any have no row."""
-    lines = _keyed(_lines(_text(text_column)), F.col(host_column))
+    lines = line_keys(_text(text_column), F.col(host_column))
     keys = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.sort_array(F.array_distinct(F.transform(lines, lambda x: x["key"]))).alias("keys")
+        F.col(id_column).alias("id"),
+        F.sort_array(F.array_compact(F.array_distinct(F.transform(lines, lambda x: x["key"])))).alias("keys"),
     )
-    held = keys.select("id", F.explode("keys").alias("key"), F.get("keys", F.lit(0)).alias("first"), F.get("keys", F.lit(1)).alias("second"))
-    other = F.when(F.col("key") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    # Each line with the first other one of its document; explode_outer keeps Spark from computing the keys twice.
+    first, second = F.get("keys", F.lit(0)), F.get("keys", F.lit(1))
+    pairs = F.transform("keys", lambda key: F.struct(key.alias("key"), F.when(key == first, second).otherwise(first).alias("other")))
+    held = keys.select("id", F.explode_outer(pairs).alias("line")).select("id", "line.key", "line.other").where("key IS NOT NULL")
     frequent = (
-        held.groupBy("key", other.alias("other"))
+        held.groupBy("key", "other")
         .agg(F.count(F.lit(1)).alias("alike"))
         .groupBy("key")
         .agg(F.sum("alike").alias("documents"), F.max("alike").alias("alike"))
@@ -141,13 +145,13 @@ def boilerplate_lines(
 def judge_documents(
     docs: DataFrame,
     max_documents: int = MAX_DOCUMENTS,
-    min_words_left: int = MIN_WORDS_LEFT,
+    min_chars_left: int = MIN_CHARS_LEFT,
     min_share_left: float = MIN_SHARE_LEFT,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
-    """Statistics, ``words_left`` without boilerplate, ``base_failed`` and ``kept`` for every row of ``docs``.
+    """Statistics, ``boilerplate`` (line keys), ``chars_left`` without it, ``base_failed`` and ``kept`` for every row.
 
     ``base_failed``: under ten words, or over a fifth of them in repeated
     windows.  ``kept``: not so, and not depleted.  Rows that share an id are
@@ -159,16 +163,20 @@ def judge_documents(
     left = F.aggregate(
         F.filter("lines", lambda x: ~F.coalesce(F.array_contains("keys", x["key"]), F.lit(False))),
         F.lit(0),
-        lambda total, x: total + x["words"],
+        lambda total, x: total + x["chars"],
     ).cast("long")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    depleted = (F.col("words_left") < min_words_left) | (F.col("words_left") < min_share_left * F.col("n_words"))
+    # Only what boilerplate takes away can deplete a document.
+    depleted = F.col("keys").isNotNull() & (
+        (F.col("chars_left") < min_chars_left) | (F.col("chars_left") < min_share_left * F.col("word_chars"))
+    )
     return (
         rows.join(found, "id", "left")
-        .withColumn("words_left", left)
-        .drop("lines", "keys")
+        .withColumn("chars_left", left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
+        .drop("lines")
+        .withColumnRenamed("keys", "boilerplate")
         .withColumnRenamed("id", id_column)
     )
 
@@ -179,13 +187,22 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     Documents have the columns ``doc_id``, ``text`` and ``source``.  ``n_chars``
     is brought up to date where there is such a column.
     """
-    kept = judge_documents(docs, **options).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    found = boilerplate_lines(docs, options.get("max_documents", MAX_DOCUMENTS)).select(F.col("id").alias("found_id"), "keys")
-    rows = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").join(found, F.col("doc_id") == F.col("found_id"), "left")
-    plain = F.array_join(
-        F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("keys", line_key(F.col("source"), x))), "\n"
-    )
+    checkpoint_root(docs.sparkSession)
+    # Computed once and stored: a filter pushed below would repeat the word statistics.
+    judged = judge_documents(docs, **options).select(F.col("doc_id").alias("judged_id"), "kept", "boilerplate").checkpoint()
+    kept = judged.where("kept").groupBy("judged_id").agg(F.first("boilerplate").alias("keys"))
+    rows = docs.join(kept, F.col("doc_id") == F.col("judged_id"))
+    lines = F.arrays_zip(F.split("text", "\n").alias("line"), line_keys(F.col("text"), F.col("source")).alias("found"))
+    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("keys", x["found"]["key"]), F.lit(False)))
+    plain = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
     cleaned = rows.withColumn("text", F.when(F.col("keys").isNull(), F.col("text")).otherwise(plain))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
+
+
+def line_rule_verdicts(docs: DataFrame) -> DataFrame:
+    """Word statistics of every document and whether the rules keep it."""
+    return judge_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
