@@ -1,0 +1,46 @@
+"""Connected components of links between rows, found by Spark joins and counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratum.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest id reachable from each linked id: ``id`` and ``component``.
+
+    ``links`` has two integer columns ``a`` and ``b``; order, repeats and links
+    of an id to itself don't matter, links with a null end are ignored.  Ids
+    without a link have no row.
+
+    Each round points every id to the smallest id around it: first larger
+    neighbours, then the smaller ones of each id are hung below its smallest.
+    Rounds end when links form stars, after a number that grows with the
+    logarithm of the longest chain.  Links are stored between rounds.
+    """
+    checkpoint_root(links.sparkSession)
+    ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    now = ends.where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct().checkpoint()
+    while True:
+        # Every id and its larger neighbours move to the smallest id around it.
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        # Every id's smaller neighbours, and the id, move to the smallest of them.
+        small_least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = (
+            large.join(small_least, "a")
+            .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
+            .select("x.a", "x.b")
+            .where("a != b")
+            .distinct()
+            .checkpoint()
+        )
+        changed = small.exceptAll(now).limit(1).count() + now.exceptAll(small).limit(1).count()
+        now = small
+        if not changed:
+            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("id"), F.col("b").alias("component"))
+            ).distinct()

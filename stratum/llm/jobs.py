@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.llm.byte_bpe import byte_bpe_digests
 from stratum.llm.line_rules import line_rule_verdicts
 from stratum.llm.packing import packed_piece_digests
+from stratum.llm.secret_scan import secret_spans
 from stratum.llm.token_shards import token_shard_digests
+from stratum.llm.web_archive import archived_page_digests
 from stratum.sources.tables import read_table
 
 
@@ -29,3 +31,13 @@ def store_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def judge_by_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document, and which the quality rules keep."""
     return line_rule_verdicts(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records and read back, with their payloads' digests."""
+    return archived_page_digests(read_table(spark, folder, "pages"))
+
+
+def list_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, by fixed patterns and by character models."""
+    return secret_spans(read_table(spark, folder, "documents"))
