@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.session import checkpoint_root
+from stratum.session import fresh_location
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,27 +20,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rounds end when links form stars, after a number that grows with the
     logarithm of the longest chain.  Links are stored between rounds.
     """
-    checkpoint_root(links.sparkSession)
+    spark = links.sparkSession
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, tuple]:
+        """The rows, written and read back, and a checksum of them."""
+        path = fresh_location(spark, "components")
+        rows.write.parquet(path)
+        found = spark.read.parquet(path)
+        return found, tuple(found.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
     ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    now = ends.where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct().checkpoint()
+    now, mark = stored(ends.where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct())
     while True:
-        # Every id and its larger neighbours move to the smallest id around it.
+        # The larger neighbours of each id move to the smallest id around it.
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        # Every id's smaller neighbours, and the id, move to the smallest of them.
-        small_least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (
-            large.join(small_least, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
-            .select("x.a", "x.b")
-            .where("a != b")
-            .distinct()
-            .checkpoint()
-        )
-        changed = small.exceptAll(now).limit(1).count() + now.exceptAll(small).limit(1).count()
-        now = small
-        if not changed:
+        # Then each id and its smaller neighbours move to the smallest of these.
+        smallest = large.groupBy("a").agg(F.min("b").alias("least"))
+        moved = F.array(F.col("a"), F.col("b"))
+        small = large.join(smallest, "a").select(F.explode(moved).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+        now, new = stored(small)
+        if new == mark:
             return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("id"), F.col("b").alias("component"))
-            ).distinct()
+                now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            )
+        mark = new

@@ -8,7 +8,9 @@ from stratum.llm.byte_bpe import byte_bpe_digests
 from stratum.llm.line_rules import line_rule_verdicts
 from stratum.llm.packing import packed_piece_digests
 from stratum.llm.secret_scan import secret_spans
+from stratum.llm.similarity_join import similar_documents
 from stratum.llm.token_shards import token_shard_digests
+from stratum.llm.vector_links import near_duplicate_vectors
 from stratum.llm.web_archive import archived_page_digests
 from stratum.sources.tables import read_table
 
@@ -41,3 +43,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def list_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document, by fixed patterns and by character models."""
     return secret_spans(read_table(spark, folder, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"))
+
+
+def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors whose cosine is 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))

@@ -155,9 +155,7 @@ def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.when(
-            (span["start"] >= done["at"]) & ((span["start"] > 0) | (done["at"] == 0)), F.concat(done["out"], gap, F.lit(mark))
-        ).otherwise(done["out"])
+        new = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("out"))
 
     rest = F.aggregate(secrets, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))

@@ -32,8 +32,12 @@ SEEDS = 20
 PERCENT = 75
 #: Bits of a bitmap.
 BITS = 2048
-#: Sets of one bucket compared in one task; larger buckets are cut into blocks, and all pairs of blocks compared.
+#: Sets below a leaf, which are compared all at once.
+LEAF = 32
+#: Sets of one part of a bucket; a larger bucket is cut into parts, and each two parts are compared.
 BLOCK = 2000
+#: Seeds whose buckets are looked at first.
+FIRST_SEEDS = 3
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,77 +101,174 @@ def with_sets(docs: DataFrame) -> DataFrame:
 
 
 class SignatureTree:
-    """Sets of one or two blocks, as leaves of a binary tree in order of size and smallest hash."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.group = np.arange(len(sets))  # of sets connected so far, one stands for all
-        leaves = np.zeros((len(sets), BITS // 64), np.uint64)
-        for i, found in enumerate(sets):
-            bits = found % np.uint64(BITS)
-            np.bitwise_or.at(leaves[i], (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+    """A binary tree over sets in order of size; ``links`` connects all that are similar, as a forest.
+
+    A node has the union of its sets' bitmaps, their range of sizes, and the most
+    elements of a set beyond the bits it sets.  The bits that two nodes share, and
+    those elements, bound the overlap of any two sets below them.
+    """
+
+    def __init__(self, sets: list[np.ndarray], groups: np.ndarray):
+        self.sets, self.groups = sets, groups.copy()
+        self.links: list[tuple[int, int]] = []
         self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        self.bits, self.links = leaves, []
-
-    def root(self, i: int) -> int:
-        while self.group[i] != i:
-            self.group[i] = self.group[self.group[i]]
-            i = int(self.group[i])
-        return i
-
-    def node(self, low: int, high: int) -> tuple:
-        """Range of leaves, union of their bitmaps, smallest and largest size, and the two halves."""
-        if high - low == 1:
-            return low, high, self.bits[low], self.sizes[low], self.sizes[low], None
-        middle = (low + high) // 2
-        a, b = self.node(low, middle), self.node(middle, high)
-        return low, high, a[2] | b[2], min(a[3], b[3]), max(a[4], b[4]), (a, b)
+        flags = np.zeros((len(sets), BITS), bool)
+        flags[np.repeat(np.arange(len(sets)), self.sizes), (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
+        self.bits = np.packbits(flags, axis=1).view(np.uint64)
+        self.beyond = self.sizes - np.bitwise_count(self.bits).sum(1, dtype=np.int64)
+        top = self._node(0, len(sets))
+        self._compare(top, top)
 
-    def connected(self, a: tuple, b: tuple) -> bool:
-        one = self.root(a[0])
-        return all(self.root(i) == one for x in (a, b) for i in range(x[0], x[1]))
+    def _node(self, low: int, high: int) -> tuple:
+        """Range of sets, bitmap, smallest and largest size, most elements beyond the bits, halves."""
+        if high - low <= LEAF:
+            part = slice(low, high)
+            sizes = self.sizes[part]
+            return low, high, np.bitwise_or.reduce(self.bits[part]), sizes.min(), sizes.max(), self.beyond[part].max(), ()
+        middle = (low + high) // 2
+        a, b = self._node(low, middle), self._node(middle, high)
+        return low, high, a[2] | b[2], min(a[3], b[3]), max(a[4], b[4]), max(a[5], b[5]), (a, b)
 
-    def compare(self, a: tuple, b: tuple) -> None:
-        """Link similar sets below two nodes, as far as they aren't connected yet."""
-        small, large = (a, b) if a[4] <= b[4] else (b, a)
-        if small[4] * 100 < large[3] * PERCENT:
+    def _compare(self, a: tuple, b: tuple) -> None:
+        if 100 * min(a[4], b[4]) < PERCENT * max(a[3], b[3]):
             return
-        # A set of n elements sets n bits at most, fewer where elements share one: those
-        # missing in the other node's bitmap are elements missing in each of its sets.
-        if a[5] is None and b[5] is None:
-            if a[0] != b[0] and self.root(a[0]) != self.root(b[0]):
-                self.leaves(a[0], b[0])
+        overlap = int(np.bitwise_count(a[2] & b[2]).sum()) + min(a[5], b[5])
+        if (100 + PERCENT) * overlap < PERCENT * (a[3] + b[3]):
             return
-        if a[5] is None or b[5] is None or a[0] != b[0]:
-            shared = int(np.bitwise_count(a[2] & b[2]).sum())
-            for x, y in ((a, b), (b, a)):
-                if x[5] is None:  # elements of one set that the other node can't hold
-                    missing = int(np.bitwise_count(x[2] & ~y[2]).sum())
-                    if (x[3] - missing) * (100 + PERCENT) < PERCENT * (x[3] + max(y[3], x[3] - missing)):
-                        return
-            if not shared:
-                return
-            if self.connected(a, b):
-                return
-        if a[0] == b[0] and a[1] == b[1]:
-            left, right = a[5]
-            self.compare(left, left) if left[5] else None
-            self.compare(right, right) if right[5] else None
-            self.compare(left, right)
-        elif b[5] is None or (a[5] is not None and a[1] - a[0] >= b[1] - b[0]):
-            for half in a[5]:
-                self.compare(half, b)
-        else:
-            for half in b[5]:
-                self.compare(a, half)
-
-    def leaves(self, i: int, j: int) -> None:
-        a, b = self.sets[i], self.sets[j]
-        total = len(a) + len(b)
-        missing = int(np.bitwise_count(self.bits[i] & ~self.bits[j]).sum())
-        if 100 * (len(a) - missing) < PERCENT * (total - len(a) + missing):
+        group = self.groups[a[0]]
+        if (self.groups[a[0] : a[1]] == group).all() and (self.groups[b[0] : b[1]] == group).all():
             return
-        common = total - len(np.unique(np.concatenate([a, b])))
-        if 100 * common >= PERCENT * (total - common):
-            self.group[self.root(i)] = self.root(j)
-            self.links.append((i, j))
+        if not a[6] and not b[6]:
+            self._leaves(a, b)
+        elif a is b:
+            left, right = a[6]
+            self._compare(left, left)
+            self._compare(right, right)
+            self._compare(left, right)
+        elif a[6] and a[1] - a[0] >= b[1] - b[0]:
+            for half in a[6]:
+                self._compare(half, b)
+        else:
+            for half in b[6]:
+                self._compare(a, half)
+
+    def _leaves(self, a: tuple, b: tuple) -> None:
+        one, two = slice(a[0], a[1]), slice(b[0], b[1])
+        overlap = np.bitwise_count(self.bits[one, None] & self.bits[None, two]).sum(2, dtype=np.int64)
+        overlap += np.minimum(self.beyond[one, None], self.beyond[None, two])
+        likely = (100 + PERCENT) * overlap >= PERCENT * (self.sizes[one, None] + self.sizes[None, two])
+        likely &= self.groups[one, None] != self.groups[None, two]
+        for i, j in zip(*np.nonzero(likely)):
+            i, j = int(i) + a[0], int(j) + b[0]
+            if self.groups[i] == self.groups[j]:
+                continue
+            total = int(self.sizes[i] + self.sizes[j])
+            common = total - len(np.unique(np.concatenate([self.sets[i], self.sets[j]])))
+            if 100 * common >= PERCENT * (total - common):
+                self.groups[self.groups == self.groups[i]] = self.groups[j]
+                self.links.append((i, j))
+
+
+def link_buckets(members: DataFrame) -> DataFrame:
+    """Links between similar sets that share a bucket, as ``a`` and ``b``; enough to connect all that are.
+
+    ``members`` has ``bucket``, ``block``, ``id``, ``component`` (equal for sets
+    known to be connected) and ``shingles``.  Each bucket and block is one tree.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def linked(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(rows).combine_chunks()
+            bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
+            cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
+            every = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+            sizes = np.fromiter(map(len, every), np.int64, len(every))
+            ids, groups, found = table["id"].to_numpy(), table["component"].to_numpy(), []
+            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
+                order = low + np.lexsort((ids[low:high], sizes[low:high]))
+                tree = SignatureTree([every[i] for i in order], groups[order])
+                found += [(ids[order[i]], ids[order[j]]) for i, j in tree.links]
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+        for batch in row_groups(batches, "shingles", 1 << 24):
+            # The last bucket of a batch may go on in the next one.
+            last = (batch["bucket"][-1], batch["block"][-1])
+            bucket, block = batch["bucket"].to_numpy(), batch["block"].to_numpy()
+            ends = np.flatnonzero((bucket != last[0].as_py()) | (block != last[1].as_py()))
+            cut = int(ends[-1]) + 1 if len(ends) else 0
+            if held and (held[-1]["bucket"][-1], held[-1]["block"][-1]) != last and not cut:
+                yield linked(held)
+                held = []
+            if cut:
+                yield linked([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield linked(held)
+
+    ordered = members.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return ordered.select("bucket", "block", "id", "component", "shingles").mapInArrow(link, "a long, b long")
+
+
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """For every document ``n_shingles`` and ``component_id``, the smallest id reachable by similar documents.
+
+    Documents of equal sets are linked, whatever their texts.  A text without
+    words, or null, is linked with nothing.  Rows that repeat an id are one
+    document if their sets are equal, and are connected otherwise.  A document
+    with a null id is linked with nothing and has no component.
+    """
+    spark = docs.sparkSession
+    path = fresh_location(spark, "signatures")
+    signatures(docs, id_column, text_column).write.parquet(path)
+    signed = spark.read.parquet(path)
+    full = signed.where("n_shingles > 0 AND id IS NOT NULL")
+    classes = full.groupBy("same").agg(F.min("id").alias("representative"), F.first("buckets").alias("buckets"))
+    rows = classes.select(F.col("representative").alias("id"), F.posexplode("buckets").alias("seed", "bucket"))
+    # A bucket with a single set links nothing.
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met_path = fresh_location(spark, "buckets")
+    rows.join(shared, "bucket").write.parquet(met_path)
+    met = spark.read.parquet(met_path)
+
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    sets_path = fresh_location(spark, "shingle-sets")
+    with_sets(texts.join(met.select("id").distinct(), "id", "left_semi")).write.parquet(sets_path)
+    sets = spark.read.parquet(sets_path).dropDuplicates(["id"])
+
+    # Most similar sets meet under the first seeds; under the others, only
+    # buckets whose sets aren't connected yet are looked at.
+    known = None
+    for first, last in ((0, FIRST_SEEDS), (FIRST_SEEDS, SEEDS)):
+        now = met.where(F.col("seed").between(first, last - 1))
+        if known is None:
+            now = now.withColumn("component", F.col("id"))
+        else:
+            now = now.join(connected_components(known), "id", "left").withColumn("component", F.coalesce("component", "id"))
+            open_buckets = now.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+            now = now.join(open_buckets.select("bucket"), "bucket", "left_semi")
+        links_path = fresh_location(spark, "links")
+        link_buckets(in_blocks(now).join(sets, "id")).write.parquet(links_path)
+        found = spark.read.parquet(links_path)
+        known = found if known is None else known.unionByName(found)
+    same = full.join(classes.select("same", "representative"), "same").select(F.col("id").alias("a"), F.col("representative").alias("b"))
+    components = connected_components(known.unionByName(same.where("a != b")))
+    return (
+        signed.select("id", "n_shingles")
+        .join(components, "id", "left")
+        .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    )
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Add ``block``: a bucket of more than ``BLOCK`` sets is cut into parts, and each two parts make a block.
+
+    So a bucket of any size is compared whole, by many tasks.
+    """
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.least(part, other) * parts + F.greatest(part, other))
+    return members.withColumn("block", F.explode(pairs)).select("bucket", "block", "id", "component")

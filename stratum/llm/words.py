@@ -40,9 +40,8 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(first & ~blank)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(column), np.int64)
-    place = np.arange(len(text), dtype=np.int64) - np.repeat(starts, np.diff(starts, append=len(text)))[: len(text)] if starts[0] == 0 else (
-        np.arange(len(text), dtype=np.int64) - np.concatenate([np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(starts, append=len(text)))])
-    )
+    before = np.concatenate([np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(starts, append=len(text)))])
+    place = np.arange(len(text), dtype=np.int64) - before
     powers = np.full(int(place.max()) + 1, _ODD, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
