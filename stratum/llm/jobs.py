@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm.byte_bpe import byte_bpe_digests
+from stratum.llm.language_model import document_scores
 from stratum.llm.line_rules import line_rule_verdicts
 from stratum.llm.packing import packed_piece_digests
 from stratum.llm.secret_scan import secret_spans
@@ -53,3 +54,8 @@ def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors whose cosine is 0.9 or more."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model learnt from the documents that aren't held out."""
+    return document_scores(read_table(spark, folder, "documents"))
