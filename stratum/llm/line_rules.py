@@ -189,13 +189,13 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     # Computed once and stored: a filter pushed below would repeat the word statistics.
-    judged = judge_documents(docs, **options).select(F.col("doc_id").alias("judged_id"), "kept", "boilerplate").checkpoint()
-    kept = judged.where("kept").groupBy("judged_id").agg(F.first("boilerplate").alias("keys"))
-    rows = docs.join(kept, F.col("doc_id") == F.col("judged_id"))
+    judged = judge_documents(docs, **options).select(F.col("doc_id").alias("judged_doc_id"), "kept", "boilerplate").checkpoint()
+    kept = judged.where("kept").groupBy("judged_doc_id").agg(F.first("boilerplate").alias("boilerplate_keys"))
+    rows = docs.join(kept, F.col("doc_id") == F.col("judged_doc_id"))
     lines = F.arrays_zip(F.split("text", "\n").alias("line"), line_keys(F.col("text"), F.col("source")).alias("found"))
-    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("keys", x["found"]["key"]), F.lit(False)))
+    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", x["found"]["key"]), F.lit(False)))
     plain = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
-    cleaned = rows.withColumn("text", F.when(F.col("keys").isNull(), F.col("text")).otherwise(plain))
+    cleaned = rows.withColumn("text", F.when(F.col("boilerplate_keys").isNull(), F.col("text")).otherwise(plain))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

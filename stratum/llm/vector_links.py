@@ -2,14 +2,14 @@
 
 Vectors are dealt into shards.  Each shard builds a hierarchy of graphs: every
 vector links to near ones and to a few further off, and each level holds a small
-part of the one below.  All vectors then query the
-shards, each two shards once: from the top level
-down, a beam of the best vectors so far is followed to their neighbours.
+part of the one below.  All vectors then query the shards, each two shards once:
+from the top level down, a beam of the best vectors so far is followed to their
+neighbours.
 
 A query whose beam is full of vectors above the threshold gets a wider one, and
-is then compared with the whole shard, so that groups of any size are found.  Then a fixed part of the
-queries is compared with every vector of the shard; while too few of their links
-were found, all beams start wider.
+is then compared with the whole shard, so that groups of any size are found.  A
+fixed part of the queries is compared with every vector of the shard, and all
+beams start wider until enough of their links are found.
 """
 
 from __future__ import annotations
