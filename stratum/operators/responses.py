@@ -83,7 +83,7 @@ def run_report(responses: DataFrame) -> DataFrame:
     """
     records = with_records(responses, keep=("run_id", "dataset", "fetched_at", "body"))
     usable = F.col("_records").isNotNull()
-    n_records = F.coalesce(F.size("_records"), F.lit(0))
+    n_records = F.when(F.col("_records").isNotNull(), F.size("_records")).otherwise(0)
     empty = usable & (body_kind("body") == "array") & (n_records == 0)
     flagged = records.select(
         "run_id",

@@ -37,9 +37,6 @@ def reconcile(
         F.coalesce(F.max("repeated_keys"), F.lit(0)).cast("bigint").alias("repeated_keys"),
     )
     ok = (F.col("gold_total") == F.col("silver_rows")) & (F.col("repeated_keys") == 0)
-    checked = F.when(ok, F.col("silver_rows")).otherwise(
-        F.raise_error(F.lit("gold does not reconcile with silver"))
-    )
-    return both.select(
-        checked.cast("bigint").alias("silver_rows"), "gold_total", "gold_groups", "repeated_keys"
-    )
+    # A filter, so that the check runs whichever columns are read.
+    failure = F.raise_error(F.lit("gold does not reconcile with silver")).cast("boolean")
+    return both.where(F.when(ok, F.lit(True)).otherwise(failure))

@@ -85,6 +85,17 @@ def test_decode_matches_python(spark, folder):
     assert ids == {p["request_id"] for p in pages if brute.usable(p)}
 
 
+def test_run_report_does_not_depend_on_ansi_mode(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/api_pages.parquet")
+    expected = sorted(map(tuple, run_report(df).collect()))
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert sorted(map(tuple, run_report(df).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_run_report_matches_python(spark):
     folder = data_dir("sf0.01")
     pages = brute.table(folder, "api_pages")

@@ -125,8 +125,9 @@ def test_reconciliation_raises_when_gold_is_off(spark):
     good = spark.createDataFrame([("a", "x", 2), (None, None, 1)], "brewery_type string, country string, record_count bigint")
     assert tuple(reconcile(silver, good).first()) == (3, 3, 2, 0)
     bad = good.union(spark.createDataFrame([(None, None, 1)], good.schema))
-    with pytest.raises(Exception, match="does not reconcile"):
-        reconcile(silver, bad).collect()
+    for read in (lambda df: df.collect(), lambda df: df.select("gold_total").collect(), lambda df: df.count()):
+        with pytest.raises(Exception, match="does not reconcile"):
+            read(reconcile(silver, bad))
 
 
 def test_run_choice_falls_back_past_unusable_candidates(spark):
