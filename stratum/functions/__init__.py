@@ -8,7 +8,6 @@ from stratum.functions.payloads import (
     record_count,
     record_texts,
     transport_ok,
-    usable_records,
 )
 from stratum.functions.records import record_json
 
@@ -20,6 +19,5 @@ __all__ = [
     "record_count",
     "record_texts",
     "transport_ok",
-    "usable_records",
     "record_json",
 ]

@@ -28,6 +28,19 @@ BODIES = [
     ("<html><body>ok</body></html>", False),
     ("", False),
     (None, False),
+    ('[{"id":"1"}] x', False),
+    ('[{"id":"1"}]]', False),
+    ('[{"id":"1"}],[{"id":"2"}]', False),
+    ('[{"id":"1"}],[{"mark":"1"}]]', False),
+    ('{"id":"1"}{"id":"2"}', False),
+    ('{"id":"1"},{"id":"2"}', False),
+    ('{"id":"1"}],[{"id":"2"}', False),
+    ("{'id':'1'}", False),
+    ('[{"id":NaN}]', False),
+    ('[{"id":"1",}]', False),
+    ('[{"id":"a\tb"}]', False),
+    ('{"mark":"1","e":[],"b":{"id":[1, {"a":null}]}}', True),
+    ('{\n "id": "7",\n "name": "two\\nlines"\n}', True),
 ]
 
 
@@ -125,3 +138,10 @@ def test_long_leading_whitespace_is_still_classified(spark):
     df = spark.createDataFrame([(1, 200, body, None)], "request_id long, status int, body string, error string")
     assert df.select(is_usable_response().alias("u")).first()["u"] is True
     assert decode_records(df).count() == 1
+
+
+def test_record_texts_are_single_lines(spark):
+    body = '{\n "id": "7",\n "at": [1.50,\n null]\n}'
+    df = spark.createDataFrame([(1, 200, body, None)], "request_id long, status int, body string, error string")
+    (row,) = decode_records(df).collect()
+    assert "\n" not in row["record"] and json.loads(row["record"]) == json.loads(body)
