@@ -7,6 +7,7 @@
     python -m stratum.cli aggregate --silver S --gold G
     python -m stratum.cli publish   --gold G [--database dbcrawler] [--table views]
     python -m stratum.cli refresh   --responses R --dataset D --root ROOT --step-log L [--run-id N]
+    python -m stratum.cli api-to-table --api-url U --dataset D --responses R --root ROOT --step-log L
     python -m stratum.cli refresh-all --responses R --settings T --storage-root P --step-log L
 
 Each job uses the active session (or creates one) and exits non-zero on
@@ -21,10 +22,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stratum.plans.fetch import fetch_page_range, fetch_page_ranges
+from stratum.plans.fetch import fetch_page_range, fetch_page_ranges, read_responses
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import RAISE, SKIP, aggregate, convert, extract
-from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
+from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_from_api, refresh_many
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,7 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--pages-per-round", type=int, default=64)
     f.add_argument("--max-pages-per-round", type=int, default=None,
                    help="let rounds double in size up to this many pages")
-    f.add_argument("--max-pages", type=int, default=100_000)
+    f.add_argument("--max-pages", type=int, default=None,
+                   help="fail when this many pages hold no empty one")
 
     fa = sub.add_parser(
         "fetch-all", help="fetch every dataset of a settings table, all APIs in shared rounds"
@@ -50,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     fa.add_argument("--pages-per-round", type=int, default=64)
     fa.add_argument("--max-pages-per-round", type=int, default=None,
                     help="let rounds double in size up to this many pages")
-    fa.add_argument("--max-pages", type=int, default=100_000)
+    fa.add_argument("--max-pages", type=int, default=None,
+                   help="fail when this many pages hold no empty one")
 
     e = sub.add_parser("extract", help="land a dataset's latest usable run as bronze")
     e.add_argument("--responses", required=True, help="Parquet table of API responses")
@@ -83,6 +86,17 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--database", default=DEFAULT_DATABASE)
     r.add_argument("--table", default=DEFAULT_TABLE)
 
+    t = sub.add_parser("api-to-table", help="fetch a paged API and run the whole workflow on it")
+    t.add_argument("--api-url", required=True)
+    t.add_argument("--per-page", type=int, default=50)
+    t.add_argument("--responses", required=True)
+    t.add_argument("--dataset", required=True)
+    t.add_argument("--root", required=True, help="folder holding bronze/, silver/, gold/")
+    t.add_argument("--step-log", required=True)
+    t.add_argument("--run-id", type=int, help="resume this run instead of starting one")
+    t.add_argument("--database", default=DEFAULT_DATABASE)
+    t.add_argument("--table", default=DEFAULT_TABLE)
+
     m = sub.add_parser("refresh-all", help="the workflow for every dataset of a settings table")
     m.add_argument("--responses", required=True)
     m.add_argument("--settings", required=True, help="Parquet table of run settings")
@@ -111,8 +125,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                                  max_pages=args.max_pages)
         logging.info("fetched runs %s", runs)
     elif args.job == "extract":
-        got = extract(spark, spark.read.parquet(args.responses), args.bronze, args.dataset,
-                      on_error=args.on_error)
+        got = extract(spark, read_responses(spark, args.responses), args.bronze, args.dataset,
+                      on_error=args.on_error, keep_records=False)
         logging.info("run %s: %s records landed", got.run_id, got.count)
     elif args.job == "convert":
         convert(spark, args.bronze, args.silver, partition_column=args.partition_column)
@@ -124,12 +138,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.job == "refresh":
         layout = DatasetLayout.under(args.root, args.dataset, database=args.database,
                                      table=args.table)
-        refresh(spark, spark.read.parquet(args.responses), layout,
+        refresh(spark, read_responses(spark, args.responses), layout,
                 step_log=StepLog(spark, args.step_log), run_id=args.run_id)
+    elif args.job == "api-to-table":
+        layout = DatasetLayout.under(args.root, args.dataset, database=args.database,
+                                     table=args.table)
+        refresh_from_api(spark, args.api_url, args.responses, layout, per_page=args.per_page,
+                         step_log=StepLog(spark, args.step_log), run_id=args.run_id)
     elif args.job == "refresh-all":
         rows = spark.read.parquet(args.settings).collect()
         layouts = [DatasetLayout.from_settings(r.asDict(), args.storage_root) for r in rows]
-        refresh_many(spark, spark.read.parquet(args.responses), layouts,
+        refresh_many(spark, read_responses(spark, args.responses), layouts,
                      step_log=StepLog(spark, args.step_log), parallel=args.parallel)
     return 0
 

@@ -150,48 +150,17 @@ def ranked_runs(responses: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def latest_usable_run(
-    responses: DataFrame, dataset: str, *, candidates: int = 4
-) -> int | None:
+def latest_usable_run(responses: DataFrame, dataset: str) -> int | None:
     """The run of ``dataset`` to land, or None when no run has a usable response.
 
     Among runs with at least one usable response, the one whose earliest
     ``fetched_at`` (over all its requests) is latest; ties go to the greater
-    ``run_id``.
-
-    Bodies are only parsed where it matters: a first pass ranks the runs by
-    small columns alone (``ranked_runs``) and keeps the few latest runs with a
-    2xx answer without error; a second pass reads and parses the bodies of
-    just those runs.  Only when none of them
-    has a usable response are the bodies of all runs checked, so the result
-    is the same as checking every run while the usual refresh parses one
-    run's pages instead of the dataset's whole history.
+    ``run_id``.  Runs are ranked by small columns alone, then looked at one by
+    one, newest first, until one has a usable response; so the bodies of older
+    runs are not read.
     """
-    mine = responses.where(F.col("dataset") == dataset)
-    ranked = ranked_runs(responses, dataset).limit(candidates).collect()
-    if not ranked:
-        return None
-    ids = [r["run_id"] for r in ranked]
-    good = {
-        r["run_id"]
-        for r in mine.where(F.col("run_id").isin(ids) & is_usable_response())
-        .select("run_id")
-        .distinct()
-        .collect()
-    }
-    for r in ranked:
-        if r["run_id"] in good:
-            return r["run_id"]
-    if len(ranked) < candidates:
-        return None
-    best = (
-        mine.groupBy("run_id")
-        .agg(
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max(is_usable_response().cast("int")).alias("usable"),
-        )
-        .where(F.col("usable") == 1)
-        .agg(F.max(F.struct("first_fetched_at", "run_id")).alias("best"))
-        .first()
-    )
-    return None if best is None or best["best"] is None else best["best"]["run_id"]
+    for run in ranked_runs(responses, dataset).toLocalIterator():
+        mine = responses.where((F.col("dataset") == dataset) & (F.col("run_id") == run["run_id"]))
+        if not usable_responses(mine).isEmpty():
+            return run["run_id"]
+    return None

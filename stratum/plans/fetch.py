@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import logging
 import random
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.responses import with_records
 from stratum.sources.rest import fetch_pages
 
 log = logging.getLogger(__name__)
@@ -25,6 +28,14 @@ RESPONSE_COLUMNS = (
 )
 
 
+class IncompleteFetchError(RuntimeError):
+    """Some pages of an API could not be fetched; ``datasets`` says why, by dataset."""
+
+    def __init__(self, datasets: Mapping[str, str]):
+        super().__init__("; ".join(f"{ds}: {why}" for ds, why in sorted(datasets.items())))
+        self.datasets = dict(datasets)
+
+
 def fetch_run(
     spark: SparkSession,
     urls: DataFrame,
@@ -63,11 +74,8 @@ def fetch_run(
     )
     metrics = []
     if counter is not None:
-        empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
-        metrics = [
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(F.coalesce(empty, F.lit(False))).alias("empty_pages"),
-        ]
+        empty = F.col("_records").isNotNull() & (F.size("_records") == 0)
+        metrics = [F.count(F.lit(1)).alias("requests"), F.count_if(empty).alias("empty_pages")]
     _append_responses(
         keyed, responses_path, metrics, counter,
         partitions=partitions, threads=threads, timeout=timeout, retries=retries,
@@ -80,20 +88,27 @@ def _append_responses(
     responses_path: str,
     metrics: list[Column],
     counter: Observation | None,
+    attempt: int = 0,
     **fetch_options,
 ) -> None:
     """Fetch (dataset, run_id, url, page, per_page) rows and append the responses.
 
-    ``request_id`` hashes the run, URL and page, so it is stable across task
-    retries.  ``metrics`` are observed into ``counter`` while writing.
+    ``request_id`` hashes the run, URL, page and attempt, so it is stable across
+    task retries.  ``metrics`` are observed into ``counter`` while writing; they
+    may use ``_records``, the field maps of a usable response's records.  Each
+    append writes a folder of its own, so appends don't disturb each other.
     """
-    keyed = urls.select(
-        F.abs(F.xxhash64("run_id", "url", "page", "per_page")).alias("request_id"), "*"
-    )
+    key = F.xxhash64("run_id", "url", "page", "per_page", F.lit(attempt))
+    keyed = urls.select(key.bitwiseAND(F.lit(2**63 - 1)).alias("request_id"), "*")
     out = fetch_pages(keyed, **fetch_options).select(*RESPONSE_COLUMNS)
     if counter is not None and metrics:
-        out = out.observe(counter, *metrics)
-    out.write.mode("append").parquet(responses_path)
+        out = with_records(out, RESPONSE_COLUMNS).observe(counter, *metrics).select(*RESPONSE_COLUMNS)
+    out.write.parquet(f"{responses_path}/write={uuid.uuid4().hex}")
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """A responses table with the rows of every append below ``path``."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
 
 
 def fetch_page_range(
@@ -103,25 +118,19 @@ def fetch_page_range(
     dataset: str,
     *,
     per_page: int = 50,
-    pages_per_round: int = 64,
-    max_pages_per_round: int | None = None,
-    max_pages: int = 100_000,
     run_id: int | None = None,
-    **fetch_options,
+    **options,
 ) -> int:
-    """Fetch pages 1, 2, ... of one paged API until a round holds an empty page.
+    """Fetch pages 1, 2, ... of one paged API until a page is empty.
 
-    The one-API case of ``fetch_page_ranges``; returns the run id.
+    The one-API case of ``fetch_page_ranges``, with its options; returns the run id.
     """
     ids = fetch_page_ranges(
         spark,
         [(dataset, api_url, per_page)],
         responses_path,
-        pages_per_round=pages_per_round,
-        max_pages_per_round=max_pages_per_round,
-        max_pages=max_pages,
         run_ids=None if run_id is None else {dataset: run_id},
-        **fetch_options,
+        **options,
     )
     return ids[dataset]
 
@@ -133,8 +142,9 @@ def fetch_page_ranges(
     *,
     pages_per_round: int = 64,
     max_pages_per_round: int | None = None,
-    max_pages: int = 100_000,
-    max_failed_rounds: int = 2,
+    max_pages: int | None = None,
+    repeats: int = 3,
+    pause: float = 10.0,
     run_ids: Mapping[str, int] | None = None,
     partitions: int | None = None,
     threads: int = 4,
@@ -147,11 +157,10 @@ def fetch_page_ranges(
     Each round is one Spark job over the next ``pages_per_round`` pages of
     every API still being fetched, so the pages of all datasets are fetched
     in parallel and the number of jobs is that of the longest API, not the
-    sum over all of them.  An API stops after the round in which one of its
-    pages answered ``[]``, or at ``max_pages``; which APIs answered an empty
-    page is observed while the round is written, so the responses table is
-    never read back.  Each dataset gets one run id for all its rounds
-    (``run_ids`` may fix them); returns the run ids by dataset.
+    sum over all of them.  An API ends with its first empty page; which pages
+    were empty or failed is observed while the round is written, so the
+    responses table is never read back.  Each dataset gets one run id for all
+    its rounds (``run_ids`` may fix them); returns the run ids by dataset.
 
     With ``max_pages_per_round`` above ``pages_per_round`` the round size
     doubles after each round up to that cap, so a long API takes a number
@@ -159,9 +168,11 @@ def fetch_page_ranges(
     linearly beyond it, at the price of up to one larger round of requests
     past the end of the data.
 
-    An API none of whose pages got a 2xx answer in ``max_failed_rounds``
-    rounds in a row is given up (its failed requests stay in the table), so
-    an API that is down is not asked for every page up to ``max_pages``.
+    Pages before the end that gave no usable response are asked for again, up
+    to ``repeats`` times, after ``pause`` seconds and twice as long each time.
+    A fetch is complete or fails: when such a page stays unavailable, or
+    ``max_pages`` pages hold no empty one, the other APIs are finished and then
+    ``IncompleteFetchError`` is raised.
     """
     names = [a[0] for a in apis]
     if len(set(names)) != len(names):
@@ -171,42 +182,63 @@ def fetch_page_ranges(
     cap = max(pages_per_round, max_pages_per_round or pages_per_round)
     size = pages_per_round
     active = list(apis)
-    failed_rounds = {ds: 0 for ds in names}
+    incomplete: dict[str, str] = {}
     first = 1
-    while active and first <= max_pages:
-        last = min(first + size - 1, max_pages)
+    options = dict(partitions=partitions, threads=threads, timeout=timeout, retries=retries)
+    while active:
+        last = first + size - 1 if max_pages is None else min(first + size - 1, max_pages)
         urls = _round_urls(spark, [(ds, ids[ds], url, pp) for ds, url, pp in active], first, last)
-        counter = Observation(f"fetch-round-{random.getrandbits(32):08x}-{first}")
-        empty = (F.col("status") == 200) & (F.trim(F.col("body")) == "[]")
-        ok = F.col("status").between(200, 299)
-        _append_responses(
-            urls,
-            responses_path,
-            [
-                F.collect_set(F.when(empty, F.col("dataset"))).alias("ended"),
-                F.collect_set(F.when(ok, F.col("dataset"))).alias("answered"),
-            ],
-            counter,
-            partitions=partitions,
-            threads=threads,
-            timeout=timeout,
-            retries=retries,
-        )
-        metrics = counter.get
-        ended = set(metrics.get("ended") or [])
-        answered = set(metrics.get("answered") or [])
-        for ds, *_ in active:
-            failed_rounds[ds] = 0 if ds in answered else failed_rounds[ds] + 1
-            if failed_rounds[ds] >= max_failed_rounds and ds not in ended:
-                log.warning("no page of %s answered in %s rounds; giving up", ds, failed_rounds[ds])
-                ended.add(ds)
-        active = [a for a in active if a[0] not in ended]
-        log.info("pages %s-%s fetched; %s APIs ended, %s go on", first, last, len(ended), len(active))
+        failed, ends = _fetch_round(urls, responses_path, 0, options)
+        for attempt in range(1, repeats + 2):
+            # Pages past the end don't matter.
+            failed = {(ds, page) for ds, page in failed if ds not in ends or page < ends[ds]}
+            if not failed or attempt > repeats:
+                break
+            log.warning("%s pages failed; asking again", len(failed))
+            time.sleep(pause * 2 ** (attempt - 1))
+            again = urls.where(_page_key().isin([f"{page} {ds}" for ds, page in sorted(failed)]))
+            failed, found = _fetch_round(again, responses_path, attempt, options)
+            ends = {ds: min(m[ds] for m in (ends, found) if ds in m) for ds in {**ends, **found}}
+        for ds, page in sorted(failed, reverse=True):
+            incomplete[ds] = f"page {page} stayed unavailable"
+        active = [a for a in active if a[0] not in ends and a[0] not in incomplete]
+        log.info("pages %s-%s fetched; %s APIs go on", first, last, len(active))
+        if last == max_pages:
+            incomplete |= {ds: f"no empty page up to page {last}" for ds, *_ in active}
+            break
         first = last + 1
         size = min(size * 2, cap)
+    if incomplete:
+        raise IncompleteFetchError(incomplete)
     return ids
 
 
+def _page_key() -> Column:
+    """A page of a dataset as one text, page number first."""
+    return F.concat_ws(" ", F.col("page").cast("string"), F.col("dataset"))
+
+
+def _fetch_round(
+    urls: DataFrame, responses_path: str, attempt: int, options: dict
+) -> tuple[set[tuple[str, int]], dict[str, int]]:
+    """Fetch one round; its failed (dataset, page) pairs and each dataset's first empty page."""
+    counter = Observation(f"fetch-round-{uuid.uuid4().hex[:12]}")
+    usable = F.col("_records").isNotNull()
+    metrics = [
+        F.collect_set(F.when(~usable, _page_key())).alias("failed"),
+        F.collect_set(F.when(usable & (F.size("_records") == 0), _page_key())).alias("empty"),
+    ]
+    _append_responses(urls, responses_path, metrics, counter, attempt, **options)
+    failed, empty = (
+        [(ds, int(page)) for page, ds in (key.split(" ", 1) for key in counter.get.get(name) or [])]
+        for name in ("failed", "empty")
+    )
+    ends: dict[str, int] = {}
+    for ds, page in empty:
+        ends[ds] = min(page, ends.get(ds, page))
+    return set(failed), ends
+
+
 def _round_urls(
     spark: SparkSession, apis: list[tuple[str, int, str, int]], first: int, last: int
 ) -> DataFrame:

@@ -23,6 +23,7 @@ from stratum.operators.aggregates import count_by, rename_columns
 from stratum.operators.responses import decode_records, run_report, usable_responses
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import aggregate, convert, extract, read_silver
+from stratum.plans.quarantine import convert_with_quarantine
 from stratum.plans.reconcile import reconcile
 from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
 from stratum.session import fresh_location
@@ -112,12 +113,20 @@ def land_and_replace_bronze(spark: SparkSession, root: str) -> DataFrame:
 def scan_array_landing(spark: SparkSession, root: str) -> DataFrame:
     """Records landed as one-line JSON arrays, scanned with inference.
 
-    The same records landed as JSON Lines scan to the same rows.
+    They are landed as JSON Lines too; both must scan to the same rows.
     """
     records = _records(spark, root)
     path = fresh_location(spark, "bronze-array")
     land_json(records, path, layout=ARRAY)
-    return read_json(spark, path).select(*records.columns)
+    scanned = read_json(spark, path).select(*records.columns)
+
+    def checksum(rows: DataFrame) -> tuple:
+        total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        return tuple(rows.agg(F.count(F.lit(1)), total).first())
+
+    if checksum(scanned) != checksum(scan_lines_landing(spark, root)):
+        raise RuntimeError("the two layouts of bronze scan to different rows")
+    return scanned
 
 
 def scan_lines_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +160,24 @@ def convert_bronze(spark: SparkSession, root: str) -> DataFrame:
     return silver.select(*records.columns)
 
 
+# Every column of a landed record.
+RECORD_SCHEMA = (
+    "id string, name string, brewery_type string, address_1 string, address_2 string, "
+    "address_3 string, city string, state_province string, postal_code string, country string, "
+    "longitude double, latitude double, phone string, website_url string, state string, "
+    "street string, updated_at string, tags array<string>"
+)
+
+
+def convert_lines_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze lines converted to silver, malformed records set aside; both read back."""
+    work = fresh_location(spark, "quarantine")
+    schema = StructType.fromDDL(RECORD_SCHEMA)
+    return convert_with_quarantine(
+        read_table(spark, root, "bronze_lines"), f"{work}/silver", f"{work}/malformed", schema
+    )
+
+
 # -- Parquet sinks ----------------------------------------------------------------
 
 
@@ -303,7 +330,7 @@ def rerun_with_new_input(spark: SparkSession, root: str) -> DataFrame:
     bronze, silver, gold = f"{work}/bronze", f"{work}/silver", f"{work}/gold"
     for batch in (records, records.where(F.col("brewery_type") == "micro")):
         land_json(batch, bronze)
-        convert(spark, bronze, silver)
+        convert(spark, bronze, silver, schema=records.schema)
         result = aggregate(spark, silver, gold)
     return result
 

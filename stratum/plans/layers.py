@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stratum.metrics import observed
 from stratum.operators.aggregates import MEASURE, count_by
@@ -47,7 +47,7 @@ class Extracted:
     """What an extract run landed."""
 
     run_id: int | None
-    records: DataFrame
+    records: DataFrame | None
     count: int = 0
 
     @property
@@ -62,7 +62,7 @@ def extract(
     dataset: str,
     *,
     on_error: str = SKIP,
-    staging: str | None = None,
+    keep_records: bool = True,
 ) -> Extracted:
     """Land the records of ``dataset``'s latest usable run as its bronze snapshot.
 
@@ -72,12 +72,11 @@ def extract(
     bronze is touched.  When no run qualifies nothing is written and the
     previous snapshot stays in place.
 
-    The decoded records (with their request and position) are written once
-    to a staging table - ``staging``, or a fresh folder below the checkpoint
-    folder - and bronze is landed from it as JSON Lines (one record text per
-    line, null fields as sent), replacing the previous snapshot.  The
-    returned records are read from the staging table, so they are exactly
-    what was landed, and the API responses are parsed only once.
+    Bronze is landed as JSON Lines (one record text per line, null fields as
+    sent), replacing the previous snapshot.  With ``keep_records`` the decoded
+    records, with their request and position, are first stored below the
+    checkpoint folder; bronze is landed from there, and the returned records
+    are read from there.  Without it no copy is made and none is returned.
     """
     if on_error not in (SKIP, RAISE):
         raise ValueError(f"on_error must be {SKIP!r} or {RAISE!r}")
@@ -98,11 +97,13 @@ def extract(
             raise UnusableResponseError(
                 f"run {run_id} of {dataset} has unusable responses (e.g. request_id {ids})"
             )
-    staged = staging or fresh_location(spark, "landed-records")
     counter = Observation(f"landed-{uuid.uuid4().hex[:8]}")
-    decode_records(pages).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode(
-        "overwrite"
-    ).parquet(staged)
+    decoded = decode_records(pages).observe(counter, F.count(F.lit(1)).alias("rows"))
+    if not keep_records:
+        land_json_texts(decoded, bronze_path)
+        return Extracted(run_id, None, observed(counter))
+    staged = fresh_location(spark, "landed-records")
+    decoded.write.parquet(staged)
     records = spark.read.parquet(staged)
     land_json_texts(records, bronze_path)
     return Extracted(run_id, records.select(*LANDED_COLUMNS), observed(counter))
@@ -116,11 +117,14 @@ def convert(
     partition_column: str = "country",
     schema: StructType | str | None = None,
     empty_schema: StructType | str | None = None,
+    text_columns: Sequence[str] = (),
     counter: Observation | None = None,
 ) -> DataFrame:
     """Write a bronze JSON snapshot as silver Parquet partitioned by a column.
 
-    Records are copied uncleaned.  The schema is inferred unless given.  A
+    Records are copied uncleaned.  The schema is inferred unless given;
+    ``text_columns`` are text whatever their values, and null when no record
+    has them.  A
     snapshot without any record has no schema to infer: it raises unless
     ``empty_schema`` is given, in which case an empty silver with that schema
     is written.  Missing partition column raises; both checks happen before
@@ -136,6 +140,10 @@ def convert(
                 "pass a schema"
             )
         bronze = read_json(spark, bronze_path, schema=empty_schema)
+    elif text_columns:
+        fields = [f for f in bronze.schema.fields if f.name not in text_columns]
+        texts = [StructField(name, StringType()) for name in text_columns]
+        bronze = read_json(spark, bronze_path, schema=StructType(fields + texts))
     if partition_column not in bronze.columns:
         raise ValueError(
             f"bronze snapshot {bronze_path} has no partition column {partition_column!r}"

@@ -13,9 +13,11 @@ attempt never survives.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import random
-import threading
+import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,8 +27,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.metrics import observed
-from stratum.operators.steplog import STEPS, run_progress
+from stratum.operators.steplog import STEPS
 from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
+from stratum.plans.fetch import fetch_page_range, read_responses
 from stratum.plans.layers import (
     EMPTY_RECORD_SCHEMA,
     GOLD_KEYS,
@@ -44,9 +47,20 @@ STEP_LOG_SCHEMA = (
     "records_out bigint"
 )
 
+# The stage before the four steps, when a run starts from an API's address.
+FETCH = "fetch"
+
 GOLD_SCHEMA = "brewery_type string, country string, record_count bigint"
 
 
+def table_name(dataset: str) -> str:
+    """A legal name for a dataset's gold table; catalogs ignore case, so names that differ in it are told apart."""
+    plain = re.sub("[^a-z0-9_]", "_", dataset.lower())
+    if plain != dataset:
+        plain += "_" + hashlib.sha256(dataset.encode()).hexdigest()[:12]
+    return f"{plain}_views"
+
+
 @dataclass(frozen=True)
 class DatasetLayout:
     """Where one dataset's layers live and under which name gold is published."""
@@ -96,7 +110,7 @@ class DatasetLayout:
             bronze=f"{root}{settings['bronze_bucket']}/{dataset}.json",
             silver=f"{root}{settings['silver_bucket']}/{dataset}.parquet",
             gold=f"{root}{settings['gold_bucket']}/{dataset}/views.parquet",
-            table=kwargs.pop("table", f"{dataset}_views"),
+            table=kwargs.pop("table", table_name(dataset)),
             partition_column=settings.get("partition_column") or "country",
             **kwargs,
         )
@@ -108,21 +122,22 @@ class StepLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        # Appends to one folder must not overlap: concurrent writers would
-        # share the committer's temporary folder.
-        self._lock = threading.Lock()
 
     def read(self) -> DataFrame:
         """All attempts logged so far (none when the log does not exist yet)."""
         try:
-            return self.spark.read.schema(STEP_LOG_SCHEMA).parquet(self.path)
+            rows = self.spark.read.schema(STEP_LOG_SCHEMA).option("recursiveFileLookup", "true")
+            return rows.parquet(self.path)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], STEP_LOG_SCHEMA)
 
     def append(self, **row) -> None:
-        """Append one attempt; the row is built from literals, without Python tasks."""
+        """Append one attempt, in a folder of its own, so that several writers can append at once.
+
+        The row is built from literals, without Python tasks.
+        """
         values = {
             "step_run_id": random.getrandbits(63),
             "run_id": row["run_id"],
@@ -142,8 +157,7 @@ class StepLog:
                 v = v.isoformat(sep=" ")
             cols.append(F.lit(v).cast(field.dataType).alias(field.name))
         row_df = self.spark.range(1).select(*cols)
-        with self._lock:
-            row_df.write.mode("append").parquet(self.path)
+        row_df.write.parquet(f"{self.path}/write={uuid.uuid4().hex}")
 
     def progress(self, run_id: int) -> dict:
         """Succeeded steps, attempt counts and whether extract landed, for one run.
@@ -151,16 +165,29 @@ class StepLog:
         A succeeded extract with NULL ``records_out`` found nothing to land.
         """
         run = self.read().where(F.col("run_id") == run_id)
-        done = run_progress(run).collect()
-        per_step = run.groupBy("step").agg(
+        succeeded = F.col("state") == "SUCCEEDED"
+        steps = run.groupBy("step").agg(
             F.count_distinct("step_run_id").alias("n"),
-            F.max(F.when(F.col("state") == "SUCCEEDED", F.col("records_out").isNotNull()))
-            .alias("landed"),
-        ).collect()
-        attempts = {r["step"]: r["n"] for r in per_step}
-        landed = {r["step"]: r["landed"] for r in per_step}.get("extract")
-        ok = {s: bool(done and done[0][f"ok_{s}"]) for s in STEPS}
-        return {"ok": ok, "attempts": attempts, "landed": bool(landed)}
+            F.coalesce(F.bool_or(succeeded), F.lit(False)).alias("ok"),
+            F.bool_or(F.when(succeeded, F.col("records_out").isNotNull())).alias("landed"),
+        )
+        found = {r["step"]: r for r in steps.collect()}
+        return {
+            "ok": {step: r["ok"] for step, r in found.items()},
+            "attempts": {step: r["n"] for step, r in found.items()},
+            "landed": bool("extract" in found and found["extract"]["landed"]),
+        }
+
+    def attempt(self, action: Callable[[], int | None], **step) -> None:
+        """Run a step and log how it ended; ``action`` returns the rows it wrote."""
+        started = _now()
+        try:
+            rows = action()
+        except Exception as e:
+            self.append(**step, state="FAILED", started_at=started, ended_at=_now(),
+                        message=f"{type(e).__name__}: {e}")
+            raise
+        self.append(**step, state="SUCCEEDED", started_at=started, ended_at=_now(), records_out=rows)
 
 
 def _now() -> dt.datetime:
@@ -192,17 +219,18 @@ def refresh(
     """
     if run_id is None:
         run_id = random.getrandbits(62)
-        done, attempts = {s: False for s in STEPS}, {}
+        done, attempts = {}, {}
     else:
         state = step_log.progress(run_id)
         done, attempts = state["ok"], state["attempts"]
-        if done["extract"] and not state["landed"]:
+        if done.get("extract") and not state["landed"]:
             log.warning("run %s landed nothing for %s; nothing to resume", run_id, layout.dataset)
             return _empty_gold(spark)
     carried: dict = {}
 
     def bronze_step():
-        got = extract(spark, responses, layout.bronze, layout.dataset, on_error=on_error)
+        got = extract(spark, responses, layout.bronze, layout.dataset, on_error=on_error,
+                      keep_records=False)
         carried["landed"] = got.landed
         # NULL records_out marks a run that found nothing to land.
         return got.count if got.landed else None
@@ -215,6 +243,7 @@ def refresh(
             layout.silver,
             partition_column=layout.partition_column,
             empty_schema=EMPTY_RECORD_SCHEMA,
+            text_columns=GOLD_KEYS,
             counter=counter,
         )
         carried["silver_schema"] = silver.schema
@@ -254,17 +283,10 @@ def refresh(
     for step in STEPS:
         if done.get(step):
             continue
-        started = _now()
-        attempt = attempts.get(step, 0) + 1
-        base = dict(run_id=run_id, dataset=layout.dataset, step=step, attempt=attempt)
-        try:
-            out = actions[step]()
-        except Exception as e:
-            step_log.append(**base, state="FAILED", started_at=started, ended_at=_now(),
-                            message=f"{type(e).__name__}: {e}"[:2000])
-            raise
-        step_log.append(**base, state="SUCCEEDED", started_at=started, ended_at=_now(),
-                        records_out=out)
+        step_log.attempt(
+            actions[step], run_id=run_id, dataset=layout.dataset, step=step,
+            attempt=attempts.get(step, 0) + 1,
+        )
         if step == "extract" and not carried.get("landed", True):
             log.warning("nothing landed for %s; later layers kept", layout.dataset)
             return _empty_gold(spark)
@@ -273,6 +295,43 @@ def refresh(
     return spark.table(f"`{layout.database}`.`{layout.table}`")
 
 
+def refresh_from_api(
+    spark: SparkSession,
+    api_url: str,
+    responses_path: str,
+    layout: DatasetLayout,
+    *,
+    step_log: StepLog,
+    run_id: int | None = None,
+    per_page: int = 50,
+    **fetch_options,
+) -> DataFrame:
+    """From a paged API's address to a table: fetch every page, then ``refresh``.
+
+    The fetch is logged as a stage of the run, before the four steps.  If it
+    can't get every page it raises, and the earlier layers and table stay as
+    they were.  Resuming a ``run_id`` repeats a failed fetch from its first page
+    and skips one that succeeded.  Every attempt stores its responses in a
+    folder of its own below ``responses_path``, and only those are landed.
+    """
+    run_id = random.getrandbits(62) if run_id is None else run_id
+    state = step_log.progress(run_id)
+    attempt = state["attempts"].get(FETCH, 0)
+
+    def fetched() -> str:
+        return f"{responses_path}/{layout.dataset}-{run_id}-{attempt}"
+
+    if not state["ok"].get(FETCH):
+        attempt += 1
+        step_log.attempt(
+            lambda: fetch_page_range(
+                spark, api_url, fetched(), layout.dataset, per_page=per_page, **fetch_options
+            ) and None,
+            run_id=run_id, dataset=layout.dataset, step=FETCH, attempt=attempt,
+        )
+    return refresh(spark, read_responses(spark, fetched()), layout, step_log=step_log, run_id=run_id)
+
+
 def refresh_many(
     spark: SparkSession,
     responses: DataFrame,

@@ -19,11 +19,12 @@ import json
 import time
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -32,9 +33,8 @@ RESPONSE_SCHEMA = "url string, status int, body string, error string"
 # Statuses worth another try: rate limiting and server-side failures.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
-
-# Longest wait a Retry-After header may impose before a retry, in seconds.
-MAX_RETRY_AFTER_S = 120.0
+# A task hands responses on once their bodies hold this many characters.
+MOST_BODY_CHARS = 32 * 1024 * 1024
 
 
 def fetch(url: str, *, timeout: float = 30.0, retries: int = 0, backoff: float = 1.0):
@@ -45,8 +45,8 @@ def fetch(url: str, *, timeout: float = 30.0, retries: int = 0, backoff: float =
     NULL status and body.  Bodies are decoded as UTF-8 (or the declared
     charset); undecodable bytes are an error.  Rate limiting (429), server
     errors and transport failures are retried up to ``retries`` times,
-    waiting as the server's ``Retry-After`` says (at most
-    ``MAX_RETRY_AFTER_S``) or else ``backoff * 2**n`` seconds.
+    waiting as long as the server's ``Retry-After`` says or else
+    ``backoff * 2**n`` seconds.
     """
     attempt = 0
     while True:
@@ -54,7 +54,7 @@ def fetch(url: str, *, timeout: float = 30.0, retries: int = 0, backoff: float =
         retryable = error is not None and (status is None or status in RETRY_STATUSES)
         if not retryable or attempt >= retries or url.startswith("file:"):
             return status, body, error
-        wait = backoff * 2**attempt if retry_after is None else min(retry_after, MAX_RETRY_AFTER_S)
+        wait = backoff * 2**attempt if retry_after is None else retry_after
         attempt += 1
         time.sleep(wait)
 
@@ -95,18 +95,32 @@ def _fetch_batches(url_col: str, threads: int, timeout: float, retries: int, bac
         elapsed = int((time.monotonic() - start) * 1000) if status is not None else None
         return status, body, error, arrived, elapsed
 
+    def answered(rows: pa.RecordBatch, results: list) -> pa.RecordBatch:
+        cols = {name: rows.column(i) for i, name in enumerate(rows.schema.names)}
+        cols["status"] = pa.array([r[0] for r in results], pa.int32())
+        cols["body"] = pa.array([r[1] for r in results], pa.string())
+        cols["error"] = pa.array([r[2] for r in results], pa.string())
+        cols["fetched_at"] = pa.array([r[3] for r in results], pa.timestamp("us"))
+        cols["elapsed_ms"] = pa.array([r[4] for r in results], pa.int32())
+        return pa.RecordBatch.from_pydict(cols)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
-                results = list(pool.map(timed, urls))
-                cols = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
-                cols["status"] = pa.array([r[0] for r in results], pa.int32())
-                cols["body"] = pa.array([r[1] for r in results], pa.string())
-                cols["error"] = pa.array([r[2] for r in results], pa.string())
-                cols["fetched_at"] = pa.array([r[3] for r in results], pa.timestamp("us"))
-                cols["elapsed_ms"] = pa.array([r[4] for r in results], pa.int32())
-                yield pa.RecordBatch.from_pydict(cols)
+                ahead: deque = deque()
+                start, size, results = 0, 0, []
+                for at, url in enumerate(urls):
+                    ahead.append(pool.submit(timed, url))
+                    # Few requests run ahead, so few bodies wait in memory.
+                    while ahead and (len(ahead) >= 2 * threads or at + 1 == len(urls)):
+                        results.append(ahead.popleft().result())
+                        size += len(results[-1][1] or "")
+                        if size >= MOST_BODY_CHARS:
+                            yield answered(batch.slice(start, len(results)), results)
+                            start, size, results = start + len(results), 0, []
+                if results:
+                    yield answered(batch.slice(start), results)
 
     return run
 
@@ -116,6 +130,7 @@ def fetch_pages(
     *,
     url_col: str = "url",
     partitions: int | None = None,
+    urls_per_task: int | None = None,
     threads: int = 4,
     timeout: float = 30.0,
     retries: int = 0,
@@ -124,10 +139,13 @@ def fetch_pages(
     """One response row per input row: its columns plus status, body, error,
     fetched_at (UTC wall clock) and elapsed_ms (NULL when no response came).
 
-    ``partitions`` spreads the URLs over that many tasks (round robin); by
-    default the input's partitioning is kept.  Each evaluation fetches again,
+    ``partitions`` spreads the URLs over that many tasks (round robin), and
+    ``urls_per_task`` over as many as their number calls for; by default the
+    input's partitioning is kept.  Each evaluation fetches again,
     so callers write the result once (a responses table) and work from it.
     """
+    if urls_per_task and not partitions:
+        partitions = max(1, -(-urls.count() // urls_per_task))
     src = urls.repartition(partitions) if partitions else urls
     out_schema = src.select(
         "*",
@@ -140,22 +158,6 @@ def fetch_pages(
     return src.mapInArrow(_fetch_batches(url_col, threads, timeout, retries, backoff), out_schema)
 
 
-def page_urls(
-    spark: SparkSession, api_url: str, *, first_page: int, last_page: int, per_page: int
-) -> DataFrame:
-    """URLs ``api_url?page=N&per_page=M`` for pages first..last, built in Spark."""
-    sep = "&" if "?" in api_url else "?"
-    pages = spark.range(first_page, last_page + 1).select(F.col("id").cast("int").alias("page"))
-    return pages.select(
-        F.concat(
-            F.lit(f"{api_url}{sep}page="), F.col("page").cast("string"),
-            F.lit(f"&per_page={per_page}"),
-        ).alias("url"),
-        "page",
-        F.lit(per_page).alias("per_page"),
-    )
-
-
 class _UrlChunk(InputPartition):
     def __init__(self, urls: list[str]):
         super().__init__(urls)

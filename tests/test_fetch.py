@@ -1,9 +1,16 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans.fetch import fetch_page_range, fetch_page_ranges, fetch_run
+from stratum.plans.fetch import (
+    IncompleteFetchError,
+    fetch_page_range,
+    fetch_page_ranges,
+    fetch_run,
+    read_responses,
+)
 from stratum.plans.layers import extract
 
 
@@ -107,23 +114,45 @@ def test_fetch_page_ranges_rounds_grow_up_to_the_cap(spark, scratch):
     assert pages == list(range(1, 8))
 
 
-def test_fetch_page_ranges_gives_up_on_an_api_that_never_answers(spark, scratch):
-    # "down" has no page at all; "up" answers one page and then [].
-    os.makedirs(f"{scratch}/up")
-    for n, body in {1: json.dumps([{"id": "u1"}]), 2: "[]"}.items():
-        with open(f"{scratch}/up/api?page={n}&per_page=2", "w", encoding="utf-8") as fh:
+def serve(folder, pages, per_page=2):
+    # Made-up pages of a stand-in API, one file each.
+    os.makedirs(folder, exist_ok=True)
+    for n, body in pages.items():
+        with open(f"{folder}/api?page={n}&per_page={per_page}", "w", encoding="utf-8") as fh:
             fh.write(body)
-    apis = [("down", f"file://{scratch}/down/api", 2), ("up", f"file://{scratch}/up/api", 2)]
-    fetch_page_ranges(spark, apis, f"{scratch}/responses", pages_per_round=2)
+
+
+def test_api_that_never_answers_fails_the_fetch_after_the_others(spark, scratch):
+    serve(f"{scratch}/up", {1: '[{"id":"u1"}]', 2: '[{"id":"u2"}]', 3: "[]\n"})
+    apis = [(ds, f"file://{scratch}/{ds}/api", 2) for ds in ("down", "up")]
+    with pytest.raises(IncompleteFetchError) as error:
+        fetch_page_ranges(spark, apis, f"{scratch}/responses", pages_per_round=2, repeats=1, pause=0)
+    assert set(error.value.datasets) == {"down"}
     got = spark.read.parquet(f"{scratch}/responses").collect()
-    assert sorted(r["page"] for r in got if r["dataset"] == "down") == [1, 2, 3, 4]
-    assert all(r["status"] is None and r["error"] for r in got if r["dataset"] == "down")
-    assert sorted(r["page"] for r in got if r["dataset"] == "up") == [1, 2]
+    assert {r["page"] for r in got if r["dataset"] == "up" and r["status"] == 200} == {1, 2, 3}
 
 
-def test_fetch_page_ranges_needs_one_api_per_dataset(spark, scratch):
-    import pytest
+def test_failed_pages_are_asked_for_again(spark, scratch, monkeypatch):
+    from stratum.plans import fetch
+
+    serve(f"{scratch}/a", {1: '[{"id":"1"}]', 3: '[{"id":"3"}]', 4: "[]"})
+    # Page 2 is back when the fetch asks for it again.
+    monkeypatch.setattr(fetch.time, "sleep", lambda s: serve(f"{scratch}/a", {2: '[{"id":"2"}]'}))
+    run = fetch_page_range(spark, f"file://{scratch}/a/api", f"{scratch}/r", "a", per_page=2, pages_per_round=1)
+    table = read_responses(spark, f"{scratch}/r")
+    assert table.count() == table.select("request_id").distinct().count() == 5
+    assert extract(spark, table, f"{scratch}/bronze", "a").count == 3
+    assert {r["run_id"] for r in table.collect()} == {run}
 
+
+def test_page_limit_without_an_empty_page_fails_the_fetch(spark, scratch):
+    serve(f"{scratch}/a", {n: f'[{{"id":"{n}"}}]' for n in range(1, 5)})
+    with pytest.raises(IncompleteFetchError, match="no empty page up to page 3"):
+        fetch_page_range(spark, f"file://{scratch}/a/api", f"{scratch}/r", "a", per_page=2,
+                         pages_per_round=2, max_pages=3)
+
+
+def test_fetch_page_ranges_needs_one_api_per_dataset(spark, scratch):
     apis = [("same", "https://api.example.test/a", 5), ("same", "https://api.example.test/b", 5)]
     with pytest.raises(ValueError):
         fetch_page_ranges(spark, apis, f"{scratch}/responses")

@@ -147,8 +147,7 @@ def test_run_choice_falls_back_past_unusable_candidates(spark):
         "request_id long, run_id long, dataset string, fetched_at timestamp_ntz, status int, "
         "body string, error string",
     )
-    assert latest_usable_run(responses, "breweries", candidates=4) == 100
-    assert latest_usable_run(responses, "breweries", candidates=1) == 100
+    assert latest_usable_run(responses, "breweries") == 100
     assert latest_usable_run(responses, "other") is None
 
 
@@ -328,3 +327,82 @@ def test_run_ranking_does_not_read_bodies(spark):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "body" not in scan.split("ReadSchema")[1]
     assert "PushedFilters: [IsNotNull(dataset), EqualTo(dataset,breweries)]" in scan
+
+
+RESPONSE_SCHEMA = (
+    "request_id long, run_id long, dataset string, fetched_at timestamp_ntz, status int, "
+    "body string, error string"
+)
+
+
+def test_older_runs_are_not_read_when_the_newest_is_usable(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stratum.operators.responses import latest_usable_run
+
+    # Responses made up for this test; reading the body of run 1 fails.
+    rows = [(n, n, "d", dt.datetime(2026, 5, n), 200, '[{"id":"1"}]', None) for n in (1, 2)]
+    old = F.when(F.col("run_id") == 1, F.raise_error(F.lit("read")).cast("string"))
+    responses = spark.createDataFrame(rows, RESPONSE_SCHEMA).withColumn("body", old.otherwise(F.col("body")))
+    assert latest_usable_run(responses, "d") == 2
+
+
+@pytest.mark.parametrize("body, expected", [
+    ('{\n "id": "1",\n "country": "A",\n "brewery_type": "micro"\n}', {("micro", "A"): 1}),
+    ('[{"id":"1","brewery_type":"micro"}]', {("micro", None): 1}),
+    ('[{"id":"1","country":"A"}]', {(None, "A"): 1}),
+    ('[{"id":"1","country":5,"brewery_type":7}]', {("7", "5"): 1}),
+])
+def test_refresh_of_unusual_records(spark, scratch, body, expected):
+    import datetime as dt
+
+    responses = spark.createDataFrame([(1, 1, "d", dt.datetime(2026, 5, 1), 200, body, None)], RESPONSE_SCHEMA)
+    layout = DatasetLayout.under(scratch, "d", database="dbtest", table=f"unusual_{os.path.basename(scratch)[-1]}")
+    gold = refresh(spark, responses, layout, step_log=StepLog(spark, f"{scratch}/log"))
+    assert gold.dtypes == [("brewery_type", "string"), ("country", "string"), ("record_count", "bigint")]
+    assert as_counter(gold) == expected
+
+
+def test_many_writers_append_to_one_step_log(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(n):
+        StepLog(spark, f"{scratch}/log").append(
+            run_id=n, dataset="d", step="extract", attempt=1, state="SUCCEEDED", started_at=None)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(24)))
+    assert {r["run_id"] for r in StepLog(spark, f"{scratch}/log").read().collect()} == set(range(24))
+
+
+def test_table_names_are_legal_and_distinct():
+    from stratum.plans.workflow import table_name
+
+    names = ["breweries", "my-data", "my_data", "My_data", "my data"]
+    found = [table_name(n) for n in names]
+    assert found[0] == "breweries_views" and len(set(found)) == len(names)
+    assert all(n.isidentifier() and n == n.lower() for n in found)
+
+
+def test_from_api_address_to_table(spark, scratch):
+    from stratum.plans.fetch import IncompleteFetchError
+    from stratum.plans.workflow import refresh_from_api
+    from tests.test_fetch import serve
+
+    serve(f"{scratch}/d", {1: '[{"country":"A"}]', 3: "[]"})
+    layout = DatasetLayout.under(scratch, "d", database="dbtest", table="from_api")
+    log = StepLog(spark, f"{scratch}/log")
+
+    def call():
+        return refresh_from_api(spark, f"file://{scratch}/d/api", f"{scratch}/r", layout, step_log=log,
+                                run_id=3, per_page=2, pages_per_round=4, repeats=1, pause=0)
+
+    with pytest.raises(IncompleteFetchError):
+        call()
+    assert not os.path.exists(layout.bronze)
+    serve(f"{scratch}/d", {2: '[{"country":"A"},{"country":"B"}]'})
+    assert as_counter(call()) == {(None, "A"): 2, (None, "B"): 1}
+    steps = [(r["step"], r["attempt"], r["state"]) for r in log.read().orderBy("started_at").collect()]
+    assert steps[:3] == [("fetch", 1, "FAILED"), ("fetch", 2, "SUCCEEDED"), ("extract", 1, "SUCCEEDED")]
