@@ -1,5 +1,6 @@
 import json
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,7 +138,8 @@ def test_failed_pages_are_asked_for_again(spark, scratch, monkeypatch):
 
     serve(f"{scratch}/a", {1: '[{"id":"1"}]', 3: '[{"id":"3"}]', 4: "[]"})
     # Page 2 is back when the fetch asks for it again.
-    monkeypatch.setattr(fetch.time, "sleep", lambda s: serve(f"{scratch}/a", {2: '[{"id":"2"}]'}))
+    back = SimpleNamespace(sleep=lambda s: serve(f"{scratch}/a", {2: '[{"id":"2"}]'}))
+    monkeypatch.setattr(fetch, "time", back)
     run = fetch_page_range(spark, f"file://{scratch}/a/api", f"{scratch}/r", "a", per_page=2, pages_per_round=1)
     table = read_responses(spark, f"{scratch}/r")
     assert table.count() == table.select("request_id").distinct().count() == 5
