@@ -226,10 +226,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     signatures(docs, id_column, text_column).write.parquet(path)
     signed = spark.read.parquet(path)
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = full.groupBy("same").agg(F.min("id").alias("representative"), F.first("buckets").alias("buckets"))
-    rows = classes.select(F.col("representative").alias("id"), F.posexplode("buckets").alias("seed", "bucket"))
-    # A bucket with a single set links nothing.
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    classes = full.groupBy("same").agg(
+        F.min("id").alias("representative"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("size")
+    )
+    rows = classes.select(F.col("representative").alias("id"), "same", "size", F.posexplode("buckets").alias("seed", "bucket"))
+    shared = buckets_to_compare(rows)
+    rows = rows.select("id", "seed", "bucket")
     met_path = fresh_location(spark, "buckets")
     rows.join(shared, "bucket").write.parquet(met_path)
     met = spark.read.parquet(met_path)
@@ -263,6 +265,26 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
 
 
+def buckets_to_compare(rows: DataFrame) -> DataFrame:
+    """``bucket`` and its number of sets, ``n``, of the buckets that can link anything new.
+
+    A bucket with a single set links nothing, nor do two sets of too different
+    sizes.  Sets often meet under several seeds; of the buckets that hold exactly
+    the same sets, the one of the first seed is enough.
+    """
+    buckets = rows.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.min("seed").alias("seed"),
+        F.bit_xor(F.xxhash64("same")).alias("x"),
+        F.bit_xor(F.xxhash64("same", F.lit(1))).alias("y"),
+    )
+    useful = buckets.where((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= PERCENT * F.col("most"))))
+    first = useful.groupBy("n", "x", "y").agg(F.min(F.struct("seed", "bucket")).alias("first"))
+    return first.select("first.bucket", "n")
+
+
 def in_blocks(members: DataFrame) -> DataFrame:
     """Add ``block``: a bucket of more than ``BLOCK`` sets is cut into parts, and each two parts make a block.
 
