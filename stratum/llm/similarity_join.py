@@ -30,6 +30,9 @@ SHINGLE = 5
 SEEDS = 20
 #: Least similarity, in percent.
 PERCENT = 75
+#: Stored bytes of a shingle's hash.  Two texts of 20,000 words have equal hashes of
+#: different shingles with a probability of 1e-6.
+SET_BYTES = 6
 #: Bits of a bitmap.
 BITS = 2048
 #: Sets below a leaf, which are compared all at once.
@@ -91,15 +94,23 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 
 def with_sets(docs: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` (sorted 64-bit hashes, as bytes) of texts in columns ``id`` and ``text``."""
+    """``id`` and ``shingles`` (hashes of ``SET_BYTES`` bytes each) of texts in columns ``id`` and ``text``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_groups(batches, "text", 1 << 22):
-            yield pa.record_batch([batch["id"], binary_column(*shingle_sets(batch["text"]))], names=["id", "shingles"])
+            found, sizes = shingle_sets(batch["text"])
+            short = found.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES]
+            yield pa.record_batch([batch["id"], binary_column(short.ravel(), sizes * SET_BYTES)], names=["id", "shingles"])
 
     return docs.mapInArrow(collect, "id long, shingles binary")
 
 
+def read_set(value: pa.Scalar) -> np.ndarray:
+    """The hashes that ``with_sets`` stored for one text."""
+    short = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, SET_BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - SET_BYTES))).view(np.uint64).ravel()
+
+
 class SignatureTree:
     """A binary tree over sets in order of size; ``links`` connects all that are similar, as a forest.
 
@@ -183,7 +194,7 @@ def link_buckets(members: DataFrame) -> DataFrame:
             table = pa.Table.from_batches(rows).combine_chunks()
             bucket, block = table["bucket"].to_numpy(), table["block"].to_numpy()
             cuts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1
-            every = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+            every = [read_set(x) for x in table["shingles"]]
             sizes = np.fromiter(map(len, every), np.int64, len(every))
             ids, groups, found = table["id"].to_numpy(), table["component"].to_numpy(), []
             for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
