@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets form one class, and one of each class goes on.
 Two classes meet in a bucket when they agree on one of ``SEEDS`` minimum hashes.
-Sets of Jaccard similarity 0.75 agree on each with probability 0.75, so they
-miss each other in all 20 with a probability of 1e-12.
+Sets of Jaccard similarity 0.75 agree on each with probability 0.75.  They agree
+on fewer than ``LEAST_SHARED`` of 20 with a probability of 3e-8, so a set that
+meets others under fewer seeds is left alone.
 
 In each bucket the sets are leaves of a signature tree.  A node has the union of
 its sets' bitmaps and their range of sizes.  Two nodes are compared at once: no
@@ -33,6 +34,8 @@ PERCENT = 75
 #: Stored bytes of a shingle's hash.  Two texts of 20,000 words have equal hashes of
 #: different shingles with a probability of 1e-6.
 SET_BYTES = 6
+#: Seeds under which a set must meet others to be compared at all.
+LEAST_SHARED = 4
 #: Bits of a bitmap.
 BITS = 2048
 #: Sets below a leaf, which are compared all at once.
@@ -240,17 +243,17 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     classes = full.groupBy("same").agg(
         F.min("id").alias("representative"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("size")
     )
-    rows = classes.select(F.col("representative").alias("id"), "same", "size", F.posexplode("buckets").alias("seed", "bucket"))
-    shared = buckets_to_compare(rows)
-    rows = rows.select("id", "seed", "bucket")
-    met_path = fresh_location(spark, "buckets")
-    rows.join(shared, "bucket").write.parquet(met_path)
+    met_path = fresh_location(spark, "meetings")
+    meetings(classes.select(F.col("representative").alias("id"), "size", "buckets")).write.parquet(met_path)
     met = spark.read.parquet(met_path)
+    buckets_path = fresh_location(spark, "buckets")
+    met.drop("size").join(buckets_to_compare(met), "bucket").write.parquet(buckets_path)
+    met = spark.read.parquet(buckets_path)
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sets_path = fresh_location(spark, "shingle-sets")
-    with_sets(texts.join(met.select("id").distinct(), "id", "left_semi")).write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path).dropDuplicates(["id"])
+    with_sets(texts.join(met.select("id").distinct(), "id", "left_semi").distinct()).write.parquet(sets_path)
+    sets = spark.read.parquet(sets_path)
 
     # Most similar sets meet under the first seeds; under the others, only
     # buckets whose sets aren't connected yet are looked at.
@@ -276,6 +279,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
 
 
+def meetings(classes: DataFrame) -> DataFrame:
+    """``id``, ``size``, ``seed`` and ``bucket`` wherever a set isn't alone, of sets that meet others often enough."""
+    rows = classes.select("id", F.col("size").cast("int").alias("size"), F.posexplode("buckets").alias("seed", "bucket"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    found = rows.join(shared, "bucket")
+    often = found.groupBy("id").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SHARED)
+    return found.join(often.select("id"), "id", "left_semi")
+
+
 def buckets_to_compare(rows: DataFrame) -> DataFrame:
     """``bucket`` and its number of sets, ``n``, of the buckets that can link anything new.
 
@@ -288,8 +300,8 @@ def buckets_to_compare(rows: DataFrame) -> DataFrame:
         F.min("size").alias("least"),
         F.max("size").alias("most"),
         F.min("seed").alias("seed"),
-        F.bit_xor(F.xxhash64("same")).alias("x"),
-        F.bit_xor(F.xxhash64("same", F.lit(1))).alias("y"),
+        F.bit_xor(F.xxhash64("id")).alias("x"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"),
     )
     useful = buckets.where((F.col("n") > 2) | ((F.col("n") == 2) & (100 * F.col("least") >= PERCENT * F.col("most"))))
     first = useful.groupBy("n", "x", "y").agg(F.min(F.struct("seed", "bucket")).alias("first"))
