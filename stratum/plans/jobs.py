@@ -25,11 +25,13 @@ from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import aggregate, convert, extract, read_silver
 from stratum.plans.quarantine import convert_with_quarantine
 from stratum.plans.reconcile import reconcile
+from stratum.plans.snapshots import snapshot_changes
 from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
 from stratum.session import fresh_location
 from stratum.sources.json_files import ARRAY, LINES, inferred_columns, land_json, read_json
 from stratum.sources.parquet_files import read_parquet, read_partitions, write_parquet
 from stratum.sources.tables import read_table
+from stratum.streaming.events import archive_new_events, read_events
 
 log = logging.getLogger(__name__)
 
@@ -291,6 +293,11 @@ def extract_latest_run(spark: SparkSession, root: str, dataset: str = "breweries
     return extract(spark, _responses(spark, root), bronze, dataset).records
 
 
+def changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries that each extract run added, removed or changed."""
+    return snapshot_changes(_responses(spark, root))
+
+
 # -- whole workflow --------------------------------------------------------------------
 
 
@@ -342,6 +349,17 @@ def _step_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "step_runs")
 
 
+def archive_step_log(spark: SparkSession, root: str) -> DataFrame:
+    """The step log archived as a stream, each event once; the archive read back."""
+    work = fresh_location(spark, "step-events")
+    schema = _step_log(spark, root).schema
+    archive = f"{work}/archive"
+    # As a pattern, the table may be a folder of files or a single one.
+    source = f"{root.rstrip('/')}/step_runs[.]parquet"
+    archive_new_events(spark, source, archive, f"{work}/failures", f"{work}/checkpoint", schema)
+    return read_events(spark, archive, schema)
+
+
 def workflow_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One outcome per workflow run."""
     return steplog.run_outcomes(_step_log(spark, root))
@@ -473,6 +491,9 @@ RUN_REPORT_SQL = (
 )
 
 # One outcome per workflow run.
+# Every event once: events that repeat an id are copies.
+ARCHIVED_EVENTS_SQL = "SELECT DISTINCT * FROM step_runs"
+
 RUN_OUTCOMES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM step_runs),
 r AS (

@@ -1,5 +1,6 @@
 """Incremental layer jobs on Structured Streaming."""
 
+from stratum.streaming.events import archive_new_events, read_events
 from stratum.streaming.incremental import convert_new_files
 
-__all__ = ["convert_new_files"]
+__all__ = ["archive_new_events", "convert_new_files", "read_events"]

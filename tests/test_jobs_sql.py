@@ -34,6 +34,7 @@ CASES = [
     (jobs.workflow_outcomes, jobs.RUN_OUTCOMES_SQL),
     (jobs.restart_points, jobs.RESTART_PLAN_SQL),
     (jobs.failed_attempts, jobs.FAILURE_ALERTS_SQL),
+    (jobs.archive_step_log, jobs.ARCHIVED_EVENTS_SQL),
 ]
 
 
