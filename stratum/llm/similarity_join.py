@@ -44,6 +44,9 @@ LEAF = 32
 BLOCK = 2000
 #: Seeds whose buckets are looked at first.
 FIRST_SEEDS = 3
+#: Rows of a few numbers each, 20 MB at most, that are sent to every executor rather than
+#: shuffling texts or sets to them.
+MOST_SENT = 500_000
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -227,6 +230,18 @@ def link_buckets(members: DataFrame) -> DataFrame:
     return ordered.select("bucket", "block", "id", "component", "shingles").mapInArrow(link, "a long, b long")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, written to the session's checkpoint folder and read back."""
+    path = fresh_location(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """Stored rows, marked for a broadcast join if there are ``MOST_SENT`` at most."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every document ``n_shingles`` and ``component_id``, the smallest id reachable by similar documents.
 
@@ -235,25 +250,17 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     document if their sets are equal, and are connected otherwise.  A document
     with a null id is linked with nothing and has no component.
     """
-    spark = docs.sparkSession
-    path = fresh_location(spark, "signatures")
-    signatures(docs, id_column, text_column).write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = stored(signatures(docs, id_column, text_column), "signatures")
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = full.groupBy("same").agg(
         F.min("id").alias("representative"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("size")
     )
-    met_path = fresh_location(spark, "meetings")
-    meetings(classes.select(F.col("representative").alias("id"), "size", "buckets")).write.parquet(met_path)
-    met = spark.read.parquet(met_path)
-    buckets_path = fresh_location(spark, "buckets")
-    met.drop("size").join(buckets_to_compare(met), "bucket").write.parquet(buckets_path)
-    met = spark.read.parquet(buckets_path)
+    met = stored(meetings(classes.select(F.col("representative").alias("id"), "size", "buckets")), "meetings")
+    met = stored(met.drop("size").join(buckets_to_compare(met), "bucket"), "buckets")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sets_path = fresh_location(spark, "shingle-sets")
-    with_sets(texts.join(met.select("id").distinct(), "id", "left_semi").distinct()).write.parquet(sets_path)
-    sets = spark.read.parquet(sets_path)
+    wanted = sent_if_small(stored(met.select("id").distinct(), "wanted"))
+    sets = stored(with_sets(texts.join(wanted, "id", "left_semi").distinct()), "shingle-sets")
 
     # Most similar sets meet under the first seeds; under the others, only
     # buckets whose sets aren't connected yet are looked at.
@@ -266,9 +273,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
             now = now.join(connected_components(known), "id", "left").withColumn("component", F.coalesce("component", "id"))
             open_buckets = now.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
             now = now.join(open_buckets.select("bucket"), "bucket", "left_semi")
-        links_path = fresh_location(spark, "links")
-        link_buckets(in_blocks(now).join(sets, "id")).write.parquet(links_path)
-        found = spark.read.parquet(links_path)
+        members = sent_if_small(stored(in_blocks(now), "members"))
+        found = stored(link_buckets(sets.join(members, "id")), "links")
         known = found if known is None else known.unionByName(found)
     same = full.join(classes.select("same", "representative"), "same").select(F.col("id").alias("a"), F.col("representative").alias("b"))
     components = connected_components(known.unionByName(same.where("a != b")))
