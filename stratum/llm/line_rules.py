@@ -3,12 +3,10 @@
 All of it is Spark expressions; texts never leave the JVM.
 
 Lines are compared without regard to case, digits and white space at their ends.
-For each host, the distinct documents that hold a
-line are counted.  A line above the limit is boilerplate and is removed; a
-document that little is left of is rejected.  Copies of one document would make
-all its lines look like boilerplate, so a line is left alone if most documents
-that hold it are copies of each other: they share another line, the one of
-smallest hash.
+For each host, the distinct documents that hold a line are counted.  A line above
+the limit is boilerplate and is removed; a document that little is left of is
+rejected.  Copies of one document would make all its lines look like boilerplate,
+so documents that hold the same set of lines count once.
 """
 
 from __future__ import annotations
@@ -49,6 +47,11 @@ def line_keys(text: Column, host: Column) -> Column:
     )
 
 
+def _distinct_keys(lines: Column) -> Column:
+    """The keys of all lines that aren't blank, each once and in order."""
+    return F.sort_array(F.array_compact(F.array_distinct(F.transform(lines, lambda x: x["key"]))))
+
+
 def _repeated_window_words(hashes: Column) -> Column:
     """Words covered by the five-word windows that occur twice or more.
 
@@ -122,24 +125,22 @@ def boilerplate_lines(
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
-    """``keys`` of the boilerplate lines in each document, by ``id``; documents without any have no row."""
+    """``keys`` of the boilerplate lines in each document, by ``id`` and ``page``; documents without any have no row.
+
+    ``page`` is a hash of all line keys, the same for copies.
+    """
     lines = line_keys(_text(text_column), F.col(host_column))
-    keys = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"),
-        F.sort_array(F.array_compact(F.array_distinct(F.transform(lines, lambda x: x["key"])))).alias("keys"),
-    )
-    # Each line with the first other one of its document; explode_outer keeps Spark from computing the keys twice.
-    first, second = F.get("keys", F.lit(0)), F.get("keys", F.lit(1))
-    pairs = F.transform("keys", lambda key: F.struct(key.alias("key"), F.when(key == first, second).otherwise(first).alias("other")))
-    held = keys.select("id", F.explode_outer(pairs).alias("line")).select("id", "line.key", "line.other").where("key IS NOT NULL")
+    pages = docs.select(F.col(id_column).alias("id"), _distinct_keys(lines).alias("keys")).withColumn("page", F.xxhash64("keys"))
+    # explode_outer keeps Spark from computing the keys twice.
+    held = pages.select("id", "page", F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
     frequent = (
-        held.groupBy("key", "other")
-        .agg(F.count(F.lit(1)).alias("alike"))
+        held.groupBy("key", "page")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("key")
-        .agg(F.sum("alike").alias("documents"), F.max("alike").alias("alike"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("alike") < F.col("documents")))
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > max_documents)
     )
-    return held.join(frequent, "key", "left_semi").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    return held.join(frequent, "key", "left_semi").groupBy("id", "page").agg(F.collect_set("key").alias("keys"))
 
 
 def judge_documents(
@@ -154,12 +155,11 @@ def judge_documents(
     """Statistics, ``boilerplate`` (line keys), ``chars_left`` without it, ``base_failed`` and ``kept`` for every row.
 
     ``base_failed``: under ten words, or over a fifth of them in repeated
-    windows.  ``kept``: not so, and not depleted.  Rows that share an id are
-    judged each, their lines counting for the same document.  Of a document with
-    a null id only the statistics count.  A null host is a host of its own.
+    windows.  ``kept``: not so, and not depleted.  Every row is judged by its own
+    text, also if its id is null or repeated.  A null host is a host of its own.
     """
-    found = boilerplate_lines(docs, max_documents, id_column, text_column, host_column)
-    rows = word_statistics(docs, id_column, text_column, host_column).withColumnRenamed(id_column, "id")
+    found = boilerplate_lines(docs, max_documents, id_column, text_column, host_column).withColumnsRenamed({"id": "found_id", "page": "found_page"})
+    rows = word_statistics(docs, id_column, text_column, host_column).withColumnRenamed(id_column, "id").withColumn("page", F.xxhash64(_distinct_keys(F.col("lines"))))
     left = F.aggregate(
         F.filter("lines", lambda x: ~F.coalesce(F.array_contains("keys", x["key"]), F.lit(False))),
         F.lit(0),
@@ -171,11 +171,11 @@ def judge_documents(
         (F.col("chars_left") < min_chars_left) | (F.col("chars_left") < min_share_left * F.col("word_chars"))
     )
     return (
-        rows.join(found, "id", "left")
+        rows.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("page") == F.col("found_page")), "left")
         .withColumn("chars_left", left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
-        .drop("lines")
+        .drop("lines", "page", "found_id", "found_page")
         .withColumnRenamed("keys", "boilerplate")
         .withColumnRenamed("id", id_column)
     )
