@@ -212,13 +212,27 @@ def linked_pairs(shard: np.ndarray, queries: np.ndarray, least: float) -> tuple[
     return row[exact >= least], found[exact >= least]
 
 
+def shard_blocks(stored: DataFrame, shards: int) -> DataFrame:
+    """Deal vectors ``id`` and ``v`` into shards, and give every shard its queries in blocks.
+
+    A block of a shard's queries is another shard, or itself, and the shard's own
+    vectors (``held``) are repeated for each.  So every two shards meet once, and
+    no group of ``shard``, ``length`` and ``block`` is larger than two shards.
+    """
+    own = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    length = F.size("v").alias("length")
+    held = stored.select(own.alias("shard"), F.explode(F.sequence(own, F.lit(shards - 1))).alias("block"), length, "id", "v", F.lit(True).alias("held"))
+    asking = stored.select(F.explode(F.sequence(F.lit(0), own)).alias("shard"), own.alias("block"), length, "id", "v", F.lit(False).alias("held"))
+    return held.unionByName(asking)
+
+
 def vector_links(vectors: DataFrame, least: float = 0.9, shard_size: int = SHARD, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Pairs ``a``, ``b`` of different ids whose cosine is ``least`` or more; a pair may come both ways.
 
     Vectors that are null or zero, or hold null or non-finite components, and
     those with a null id, are left out.  Vectors of different lengths link with
-    nothing of another length.  Vectors are joined with shards, one task each:
-    ``shard_size`` of them with as many queries.
+    nothing of another length.  A shard has about ``shard_size`` vectors and is
+    asked by as many at a time.
     """
     value = F.transform(vector_column, lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
@@ -228,11 +242,6 @@ def vector_links(vectors: DataFrame, least: float = 0.9, shard_size: int = SHARD
     usable.write.parquet(path)
     stored = vectors.sparkSession.read.parquet(path)
     shards = max(1, -(-stored.count() // shard_size))
-    own = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    length = F.size("v").alias("length")
-    held = stored.select(own.alias("shard"), length, "id", "v", F.lit(True).alias("held"))
-    # A pair from two shards is found by the query from the later one.
-    asking = stored.select(F.explode(F.sequence(F.lit(0), own)).alias("shard"), length, "id", "v", F.lit(False).alias("held"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -248,7 +257,7 @@ def vector_links(vectors: DataFrame, least: float = 0.9, shard_size: int = SHARD
         a, b = ids[~inside][row], shard_ids[found]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    return held.unionByName(asking).groupBy("shard", "length").applyInArrow(search, "a long, b long")
+    return shard_blocks(stored, shards).groupBy("shard", "length", "block").applyInArrow(search, "a long, b long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
