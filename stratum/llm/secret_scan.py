@@ -135,14 +135,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = LEAS
         ).otherwise(F.expr(NO_SPANS))
         for k, ((name, pattern, group, least), test) in enumerate(zip(PATTERNS, quick, strict=True))
     ]
-    # A run of lower-case letters alone is a word.
-    likely = F.exists(
-        F.filter(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda s: ~s.rlike("^[A-Z]?[a-z]+$")),
-        lambda s: randomness(s, ratios) >= least_ratio,
-    )
+    likely = F.exists(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda s: randomness(s, ratios) >= least_ratio)
     odd = F.when(
         text.rlike(CANDIDATE) & likely,
-        _matches(text, 3, "random", CANDIDATE, lambda told: ~told.rlike("^[A-Z]?[a-z]+$") & (randomness(told, ratios) >= least_ratio), 0),
+        _matches(text, 3, "random", CANDIDATE, lambda told: randomness(told, ratios) >= least_ratio, 0),
     ).otherwise(F.expr(NO_SPANS))
     found = docs.withColumns({"_fixed": F.concat(*fixed), "_odd": odd})
     new = F.filter("_odd", lambda o: ~F.exists("_fixed", lambda f: (f["start"] < o["end"]) & (o["start"] < f["end"])))
