@@ -9,7 +9,7 @@ neighbours.
 A query whose beam is full of vectors above the threshold gets a wider one, and
 is then compared with the whole shard, so that groups of any size are found.  A
 fixed part of the queries is compared with every vector of the shard, and all
-beams start wider until enough of their links are found.
+beams start wider until these queries find enough of their links on average.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ THINNING = 16
 BEAM = 24
 #: Every so many queries, one is audited.
 AUDIT = 50
-#: Links that an audit must find.
+#: Share of its links that an audited query must find on average.
 RECALL = 0.98
+#: Where wider beams than this are needed, queries are compared with the whole shard.
+WIDEST = 384
 #: Queries handled at a time.
 QUERIES = 2048
 
@@ -171,7 +173,7 @@ class SmallWorld:
         """
         rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         waiting = np.arange(len(queries))
-        for width in (beam, 4 * beam):
+        for width in (beam, 4 * beam) if beam <= WIDEST else ():
             full = [np.zeros(0, np.int64)]
             for at in range(0, len(waiting), QUERIES):
                 part = waiting[at : at + QUERIES]
@@ -190,21 +192,27 @@ class SmallWorld:
         return np.concatenate(rows), np.concatenate(found)
 
 
-def linked_pairs(shard: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and shard row whose cosine reaches ``least``, for unit vectors in double precision."""
+def linked_pairs(shard: np.ndarray, queries: np.ndarray, least: float, shard_ids: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and shard row whose cosine reaches ``least``, for unit vectors in double precision.
+
+    The audit takes the average over queries that have a link to another id, so
+    neither a vector's match with itself nor a large group hides missed pairs.
+    """
     world = SmallWorld(shard.astype(np.float32))
     rough = queries.astype(np.float32)
     audited = np.arange(0, len(queries), AUDIT)
-    truth = np.zeros(0, np.int64)
+    truth = [np.zeros(0, np.int64)]
     for at in range(0, len(audited), QUERIES):
-        part = audited[at : at + QUERIES]
-        row, found = np.nonzero(queries[part] @ shard.T >= least)
-        truth = np.append(truth, part[row] * len(shard) + found)
+        row, found = np.nonzero(queries[audited[at : at + QUERIES]] @ shard.T >= least)
+        other = query_ids[audited[at + row]] != shard_ids[found]
+        truth.append((at + row[other]) * len(shard) + found[other])
+    links = np.concatenate(truth)
+    wanted = np.bincount(links // len(shard), minlength=len(audited))
     beam = BEAM
-    while True:
+    while wanted.any() and beam <= WIDEST:
         row, found = world.within(rough[audited], least - 1e-5, beam)
-        hit = np.isin(truth, audited[row] * len(shard) + found).sum()
-        if hit >= RECALL * len(truth) or beam >= len(shard):
+        hit = np.bincount(links[np.isin(links, row * len(shard) + found)] // len(shard), minlength=len(audited))
+        if (hit[wanted > 0] / wanted[wanted > 0]).mean() >= RECALL:
             break
         beam *= 2
     row, found = world.within(rough, least - 1e-5, beam)
@@ -253,7 +261,7 @@ def vector_links(vectors: DataFrame, least: float = 0.9, shard_size: int = SHARD
         shard, shard_ids = flat[inside][order], ids[inside][order]
         if not len(shard):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        row, found = linked_pairs(shard, flat[~inside], least)
+        row, found = linked_pairs(shard, flat[~inside], least, shard_ids, ids[~inside])
         a, b = ids[~inside][row], shard_ids[found]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
