@@ -7,11 +7,12 @@ folder of input tables.  All but the last return documents with the same columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.llm.line_rules import clean_documents
 from stratum.llm.packing import pack_documents
 from stratum.llm.secret_scan import redact_documents
-from stratum.llm.similarity_join import similar_documents
+from stratum.llm.similarity_join import similar_documents, stored
 from stratum.llm.tokenizer import tokenizer_json
 from stratum.session import fresh_location
 from stratum.sources.tables import read_table
@@ -23,9 +24,20 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most shingles."""
-    groups = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group that shares most shingles, and one of rows that repeat id and text.
+
+    A document without an id takes part under a number made from its text, above
+    usual ids, so that one with an id is kept rather than it.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2))
+    numbered = docs.withColumn("similar_key", number)
+    groups = stored(similar_documents(numbered, "similar_key"), "groups")
+    rows = numbered.join(groups.where("component_id != similar_key").select("similar_key").distinct(), "similar_key", "left_anti")
+    repeated = groups.groupBy("similar_key").count().where("count > 1").select("similar_key")
+    if not repeated.isEmpty():
+        single = rows.join(repeated, "similar_key", "left_anti")
+        rows = single.unionByName(rows.join(repeated, "similar_key", "left_semi").dropDuplicates(["similar_key", "text"]))
+    return rows.select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

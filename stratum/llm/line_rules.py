@@ -189,9 +189,11 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     # Computed once and stored: a filter pushed below would repeat the word statistics.
-    judged = judge_documents(docs, **options).select(F.col("doc_id").alias("judged_doc_id"), "kept", "boilerplate").checkpoint()
-    kept = judged.where("kept").groupBy("judged_doc_id").agg(F.first("boilerplate").alias("boilerplate_keys"))
-    rows = docs.join(kept, F.col("doc_id") == F.col("judged_doc_id"))
+    # The key is never null, and rows that share it are equal and judged alike.
+    key = F.xxhash64("doc_id", "text", "source")
+    judged = judge_documents(docs.select(key.alias("doc_id"), "text", "source"), **options).select(F.col("doc_id").alias("judged_key"), "kept", "boilerplate").checkpoint()
+    kept = judged.where("kept").groupBy("judged_key").agg(F.first("boilerplate").alias("boilerplate_keys"))
+    rows = docs.join(kept, key == F.col("judged_key"))
     lines = F.arrays_zip(F.split("text", "\n").alias("line"), line_keys(F.col("text"), F.col("source")).alias("found"))
     left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", x["found"]["key"]), F.lit(False)))
     plain = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
