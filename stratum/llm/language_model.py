@@ -1,24 +1,26 @@
-"""Scoring texts with a word-pair language model that is kept in sharded tries.
+"""Scoring texts with an n-gram language model that is kept in sharded tries.
 
-The model is too large for one machine, so it is dealt into shards by context
-word, and texts into blocks.  A block asks each shard for the pairs that it
-holds, together with how often its own texts for learning have them.  The shard
-adds these counts up into a trie, answers every block from it, and the blocks
-score their texts.
+The model is too large for one machine, so it is dealt into shards by the first
+word of each n-gram, and texts into blocks.  A block asks each shard for the
+n-grams that it holds, together with how often its own texts for learning have
+them.  The shard adds these counts up into a trie, answers every block from it,
+and the blocks score their texts.
 
-A trie has two levels of sorted integers in Elias-Fano form: words, and for each
-word its successors.  A pointer per word, in the same form, says where its
-successors begin.  Each successor is stored relative to its context, so all of
-them form one sorted sequence and one search finds the successor of a context.
-Probabilities are quantised to 16 bits.  The levels are memory-mapped while
-questions are answered.
+A trie has one level of sorted integers in Elias-Fano form for each length of
+n-gram: words, their successors, the successors of these pairs, and so on.  A
+pointer per n-gram, in the same form, says where its successors begin.  Each
+successor is stored relative to its context, so all of a level form one sorted
+sequence and one search finds the successor of a context.  Probabilities are
+quantised to 16 bits.  The levels are memory-mapped while questions are answered.
 
-With c for counts of learning tokens, N for all of them, n for the successors
-that a word v was seen with, and d for the discount:
+With c for counts of learning tokens, n for the successors that a context h was
+seen with, h' for h without its first word, and d for the discount:
 
-    p(w | v) = max(c(v w) - d, 0) / c(v) + d n / c(v) p(w)
+    p(w | h) = max(c(h w) - d, 0) / c(h) + d n / c(h) p(w | h')
 
-``p(w)`` gives unknown words, together, the share that words seen once have.
+A context that was never seen leaves all to the shorter one; the longest at a
+text's start is one end and the words after it.  ``p(w)`` gives
+unknown words, together, the share that words seen once have.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ from stratum.llm.words import word_hashes
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 12_000_000
+#: Words of the longest n-grams.
+ORDER = 3
 DISCOUNT = 0.75
 #: Steps of a power of ten in which probabilities are stored.
 STEPS = 8000
@@ -66,21 +70,39 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10.0 ** ((codes.astype(np.float64) - 65535) / STEPS), 0.0)
 
 
-class BlockPairs:
-    """The distinct words and word pairs of a block's tokens, pairs in order of their first word."""
+class BlockGrams:
+    """The distinct n-grams of a block's tokens, for each length up to ``order``.
 
-    def __init__(self, found: np.ndarray, sizes: np.ndarray):
-        ends = np.cumsum(sizes)
-        context = np.roll(found, 1)
-        context[ends - sizes] = END
+    ``grams[k]`` says which n-gram of k + 1 words ends at each token; ends of
+    texts stand before a text's first word.  Those of two words and more are in
+    order of ``prefix``, the place of the n-gram without its last word, and
+    ``last`` is the place of that word.  ``root`` is the place of the first word.
+    """
+
+    def __init__(self, found: np.ndarray, sizes: np.ndarray, order: int):
+        starts = np.cumsum(sizes) - sizes
         self.words, place = np.unique(np.append(found, END), return_inverse=True)
-        self.word = place[:-1]
-        first = np.roll(self.word, 1)
-        first[ends - sizes] = place[-1]
-        keys = first.astype(np.uint64) * np.uint64(len(self.words)) + self.word.astype(np.uint64)
-        self.pairs, self.pair = np.unique(keys, return_inverse=True)
-        self.first = (self.pairs // np.uint64(len(self.words))).astype(np.int64)
-        self.second = (self.pairs % np.uint64(len(self.words))).astype(np.int64)
+        size = np.uint64(len(self.words))
+        self.grams, self.prefix, self.last, self.root = [place[:-1]], [None], [None], [np.arange(len(self.words))]
+        before = place  # its last element is the n-gram of ends alone
+        for _ in range(1, order):
+            context = np.roll(before[:-1], 1)
+            context[starts] = before[-1]
+            keys = np.append(context, before[-1]).astype(np.uint64) * size + place.astype(np.uint64)
+            distinct, before = np.unique(keys, return_inverse=True)
+            self.grams.append(before[:-1])
+            self.prefix.append((distinct // size).astype(np.int64))
+            self.last.append((distinct % size).astype(np.int64))
+            self.root.append(self.root[-1][self.prefix[-1]])
+
+        self.at = np.arange(len(found)) - np.repeat(starts, sizes)
+
+    def counts(self, learnt: np.ndarray) -> list[np.ndarray]:
+        """How often the chosen tokens end each n-gram; those with more than one end before the first word don't count."""
+        return [
+            np.bincount(gram[learnt & (self.at >= k - 1)], minlength=len(root)).astype("<u4")
+            for k, (gram, root) in enumerate(zip(self.grams, self.root))
+        ]
 
 
 def packed(*arrays: np.ndarray) -> bytes:
@@ -96,54 +118,95 @@ def unpacked(data: pa.Scalar, *kinds: str) -> list[np.ndarray]:
 
 
 class Trie:
-    """A shard of the model: words with their counts, and their successors."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, first: np.ndarray, second: np.ndarray, pairs: np.ndarray, folder: str):
-        """``first`` is the place of a pair's context in ``words``, ``second`` 40 bits of the successor; both sorted."""
-        starts = np.searchsorted(first, np.arange(len(words) + 1))
-        safe = np.maximum(counts, 1)
-        levels = {
-            "words": EliasFano.of(words >> np.uint64(1)).arrays,
-            "starts": EliasFano.of(starts).arrays,
-            "successors": EliasFano.of((first.astype(np.uint64) << np.uint64(40)) | second).arrays,
-            "values": {
-                "counts": counts,
-                "spare": quantise(np.where(counts > 0, np.minimum(1.0, DISCOUNT * np.diff(starts) / safe), 1.0)),
-                "pairs": quantise((pairs - DISCOUNT) / safe[first]),
-            },
-        }
-        mapped: dict[str, dict[str, np.ndarray]] = {}
-        for level, arrays in levels.items():
-            for name, array in arrays.items():
-                path = os.path.join(folder, f"{level}-{name}.npy")
-                np.save(path, array)
-                mapped.setdefault(level, {})[name] = np.load(path, mmap_mode="r" if array.size else None)
-        self.words, self.starts = EliasFano(mapped["words"]), EliasFano(mapped["starts"])
-        self.successors, self.values = EliasFano(mapped["successors"]), mapped["values"]
+    """A shard of the model: words with their counts, and a level of successors for each further word."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, folder: str):
+        self.folder = folder
+        self.words = self._mapped("words", EliasFano.of(words >> np.uint64(1)))
+        self.counts = counts
+        self.levels: list[tuple[EliasFano, EliasFano, np.ndarray, np.ndarray]] = []
+
+    def _mapped(self, name: str, coded: EliasFano) -> EliasFano:
+        return EliasFano({key: self._file(f"{name}-{key}", array) for key, array in coded.arrays.items()})
+
+    def _file(self, name: str, array: np.ndarray) -> np.ndarray:
+        path = os.path.join(self.folder, f"{name}.npy")
+        np.save(path, array)
+        return np.load(path, mmap_mode="r" if array.size else None)
+
+    def add_level(self, contexts: int, first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> None:
+        """Add the successors of the level above, which has so many ``contexts``.
+
+        ``first`` is the place of the context there, ``last`` 40 bits of the
+        successor; both sorted.  ``seen`` counts the whole n-grams.
+        """
+        starts = np.searchsorted(first, np.arange(contexts + 1))
+        total = np.bincount(first, seen, contexts)
+        spare = np.where(total > 0, np.minimum(1.0, DISCOUNT * np.diff(starts) / np.maximum(total, 1)), 1.0)
+        k = len(self.levels)
+        self.levels.append((
+            self._mapped(f"starts{k}", EliasFano.of(starts)),
+            self._mapped(f"successors{k}", EliasFano.of((first.astype(np.uint64) << np.uint64(40)) | last)),
+            self._file(f"spare{k}", quantise(spare)),
+            self._file(f"values{k}", quantise((seen - DISCOUNT) / np.maximum(total, 1)[first])),
+        ))
 
     def find_words(self, words: np.ndarray) -> np.ndarray:
         """Places of words that the trie holds."""
         return self.words.find(words >> np.uint64(1))
 
-    def pair_codes(self, contexts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """Code of each successor within its context's range; 0 where it has none such."""
-        if not self.successors.size or not len(contexts):
-            return np.zeros(len(contexts), np.uint16)
-        wanted = (contexts.astype(np.uint64) << np.uint64(40)) | seconds
-        at = self.successors.find(wanted)
-        inside = (at >= self.starts.at(contexts)) & (at < self.starts.at(contexts + 1))
-        at = np.minimum(at, self.successors.size - 1)
-        return np.where(inside & (self.successors.at(at) == wanted), self.values["pairs"][at], 0).astype(np.uint16)
-
-
-def score_texts(texts: DataFrame) -> DataFrame:
+    def find(self, level: int, contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Place of each successor within its context's range; -1 where it, or the context, isn't there."""
+        starts, successors = self.levels[level][:2]
+        found = np.full(len(contexts), -1, np.int64)
+        known = np.flatnonzero(contexts >= 0)
+        if not successors.size or not len(known):
+            return found
+        context = contexts[known]
+        wanted = (context.astype(np.uint64) << np.uint64(40)) | last[known]
+        at = successors.find(wanted)
+        inside = (at >= starts.at(context)) & (at < starts.at(context + 1))
+        at = np.minimum(at, successors.size - 1)
+        found[known] = np.where(inside & (successors.at(at) == wanted), at, -1)
+        return found
+
+    def spare(self, level: int, contexts: np.ndarray) -> np.ndarray:
+        """Code of what each context leaves to the shorter one; all of it where the context isn't there."""
+        return _at(self.levels[level][2], contexts, 65535)
+
+    def codes(self, level: int, places: np.ndarray) -> np.ndarray:
+        return _at(self.levels[level][3], places, 0)
+
+
+def _at(values: np.ndarray, places: np.ndarray, otherwise: int) -> np.ndarray:
+    if not len(values):
+        return np.full(len(places), otherwise, np.uint16)
+    return np.where(places >= 0, values[np.maximum(places, 0)], otherwise).astype(np.uint16)
+
+
+def distinct_grams(first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted contexts and successors that were seen, each once, with the sum of their counts."""
+    keep = np.flatnonzero((seen > 0) & (first >= 0))
+    order = keep[np.argsort((first[keep].astype(np.uint64) << np.uint64(40)) | last[keep])]
+    first, last, seen = first[order], last[order], seen[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (first[1:] != first[:-1]) | (last[1:] != last[:-1])
+    starts = np.flatnonzero(new)
+    sums = np.add.reduceat(seen.astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
+    return first[starts], last[starts], sums
+
+
+def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text: ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     ``texts`` has ``id``, ``text`` and ``learn``, which says whether the model
     learns from the row (null: no).  Tokens are words, A-Z as a-z, and one end
     per text; a null text has only that.  ``base_score`` is that of single
-    words with one added to each count.  Repeated rows count each.
+    words with one added to each count.  Repeated rows count each.  ``order``, 2
+    or more, is the number of words in the longest n-grams.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     size = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     blocks = size // BLOCK_BYTES + 1
 
@@ -172,48 +235,47 @@ def score_texts(texts: DataFrame) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         found, sizes = tokens(table["text"].combine_chunks())
-        block = BlockPairs(found, sizes)
-        learnt = np.repeat(table["learn"].to_numpy(), sizes)
-        words = np.bincount(block.word[learnt], minlength=len(block.words)).astype("<u4")
-        pairs = np.bincount(block.pair[learnt], minlength=len(block.pairs)).astype("<u4")
-        second = block.words[block.second] >> np.uint64(24)
+        block = BlockGrams(found, sizes, order)
+        counts = block.counts(np.repeat(table["learn"].to_numpy(), sizes))
+        last = block.words >> np.uint64(24)
         shard = (block.words >> np.uint64(20)) % np.uint64(blocks)
         rows = []
         for k in range(blocks):
             mine = np.flatnonzero(shard == k)
-            low, high = np.searchsorted(block.first, mine), np.searchsorted(block.first, mine + 1)
-            sizes_ = high - low
-            at = np.repeat(low - (np.cumsum(sizes_) - sizes_), sizes_) + np.arange(int(sizes_.sum()))
-            data = packed(
-                block.words[mine], words[mine], sizes_.astype("<u4"),
-                (second[at] & np.uint64(0xFFFFFFFF)).astype("<u4"), (second[at] >> np.uint64(32)).astype("u1"), pairs[at],
-            )
-            rows.append(data)
+            parts = [block.words[mine], counts[0][mine]]
+            for level in range(1, order):
+                above, mine = mine, np.flatnonzero(shard[block.root[level]] == k)
+                successors = np.bincount(block.prefix[level][mine], minlength=len(block.root[level - 1]))[above]
+                ends = last[block.last[level][mine]]
+                parts += [successors.astype("<u4"), (ends & np.uint64(0xFFFFFFFF)).astype("<u4"), (ends >> np.uint64(32)).astype("u1"), counts[level][mine]]
+            rows.append(packed(*parts))
         number = table["block"][0].as_py()
         return pa.table({"shard": pa.array(range(blocks), pa.int32()), "block": pa.array([number] * blocks, pa.int32()), "asked": pa.array(rows, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [unpacked(x, "<u8", "<u4", "<u4", "<u4", "u1", "<u4") for x in table["asked"]]
+        asked = [unpacked(x, "<u8", "<u4", *["<u4", "<u4", "u1", "<u4"] * (order - 1)) for x in table["asked"]]
         words, place = np.unique(np.concatenate([x[0] for x in asked]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([x[1] for x in asked]), len(words)).astype(np.int64)
-        first = np.repeat(place, np.concatenate([x[2] for x in asked]))
-        second = np.concatenate([x[3].astype(np.uint64) | (x[4].astype(np.uint64) << np.uint64(32)) for x in asked])
-        seen = np.concatenate([x[5] for x in asked])
-        keep = np.flatnonzero(seen)
-        order = keep[np.lexsort((second[keep], first[keep]))]
-        new = np.ones(len(order), bool)
-        new[1:] = (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1])
-        starts = np.flatnonzero(new)
-        sums = np.add.reduceat(seen[order].astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
-        replies = []
+        replies = [[] for _ in asked]
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(words, counts, first[order][starts], second[order][starts], sums, folder)
-            for own, _, sizes, low, high, _ in asked:
-                at = trie.find_words(own)
-                wanted = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
-                codes = trie.pair_codes(np.repeat(at, sizes), wanted)
-                replies.append(packed(trie.values["counts"][at], trie.values["spare"][at], codes))
+            trie = Trie(words, counts, folder)
+            places = [trie.find_words(x[0]) for x in asked]
+            for reply, at in zip(replies, places):
+                reply.append(trie.counts[at])
+            size = len(words)
+            for level in range(order - 1):
+                parts = [x[2 + 4 * level : 6 + 4 * level] for x in asked]
+                contexts = [np.repeat(at, part[0]) for at, part in zip(places, parts)]
+                last = [part[1].astype(np.uint64) | (part[2].astype(np.uint64) << np.uint64(32)) for part in parts]
+                grams = distinct_grams(np.concatenate(contexts), np.concatenate(last), np.concatenate([part[3] for part in parts]))
+                trie.add_level(size, *grams)
+                size = len(grams[0])
+                for k, reply in enumerate(replies):
+                    reply.append(trie.spare(level, places[k]))
+                    places[k] = trie.find(level, contexts[k], last[k])
+                    reply.append(trie.codes(level, places[k]))
             del trie
+        replies = [packed(*reply) for reply in replies]
         return pa.table({"block": table["block"], "shard": table["shard"], "answered": pa.array(replies, pa.binary())})
 
     known_share = 1 - once / total if total else 0.0
@@ -221,21 +283,27 @@ def score_texts(texts: DataFrame) -> DataFrame:
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         found, sizes = tokens(texts["text"].combine_chunks())
-        block = BlockPairs(found, sizes)
+        block = BlockGrams(found, sizes, order)
         shard = (block.words >> np.uint64(20)) % np.uint64(blocks)
-        counts, spare = np.zeros(len(block.words), np.int64), np.zeros(len(block.words), np.uint16)
-        codes = np.zeros(len(block.pairs), np.uint16)
+        counts = np.zeros(len(block.words), np.int64)
+        spare = [np.zeros(len(root), np.uint16) for root in block.root[:-1]]
+        codes = [np.zeros(len(root), np.uint16) for root in block.root[1:]]
         for k, data in zip(answers["shard"].to_pylist(), answers["answered"]):
-            mine = shard == k
-            counts[mine], spare[mine], codes[mine[block.first]] = unpacked(data, "<i8", "<u2", "<u2")
+            parts = unpacked(data, "<i8", *["<u2", "<u2"] * (order - 1))
+            mine = [shard[root] == k for root in block.root]
+            counts[mine[0]] = parts[0]
+            for level in range(order - 1):
+                spare[level][mine[level]], codes[level][mine[level + 1]] = parts[1 + 2 * level], parts[2 + 2 * level]
         base = np.log10((counts + 1) / (total + distinct + 1))
-        single = np.where(counts > 0, counts / max(1, total) * known_share, max(once, 1) / max(1, total))
-        pairs = np.log10(restore(codes) + restore(spare)[block.first] * single[block.second])
+        chance = np.where(counts > 0, counts / max(1, total) * known_share, max(once, 1) / max(1, total))[block.grams[0]]
+        for level in range(order - 1):
+            gram = block.grams[level + 1]
+            chance = restore(codes[level])[gram] + restore(spare[level])[block.prefix[level + 1]][gram] * chance
         starts = np.cumsum(sizes) - sizes
         return pa.table({
-            "id": texts["id"], "n_tokens": pa.array(sizes), "n_known": np.add.reduceat((counts > 0)[block.word].astype(np.int64), starts),
-            "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": np.add.reduceat(base[block.word], starts),
-            "score": np.add.reduceat(pairs[block.pair], starts),
+            "id": texts["id"], "n_tokens": pa.array(sizes), "n_known": np.add.reduceat((counts > 0)[block.grams[0]].astype(np.int64), starts),
+            "train_tokens": pa.array(np.full(len(sizes), total)), "base_score": np.add.reduceat(base[block.grams[0]], starts),
+            "score": np.add.reduceat(np.log10(chance), starts),
         })
 
     answers = (
