@@ -33,8 +33,9 @@ from stratum.session import fresh_location
 
 MAGIC = b"TOKGRAM1"
 HEADER = ">8s8q"
-#: A pair must occur this often to be replaced, round by round.
-THRESHOLDS = (2048, 512, 128, 48, 24)
+#: A pair must occur this often to be replaced; the smallest result of all rounds is kept.
+#: A rule takes 12 bytes, so it pays from 7 symbols of two bytes, or 4 of four.
+THRESHOLDS = (2048, 512, 128, 48, 24, 12, 7, 7, 7, 7, 7, 7, 4, 4, 4, 4, 4, 4)
 
 
 def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +50,21 @@ def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
     return distinct[kept], at[chosen], number[which[chosen]]
 
 
+def symbol_width(rules: np.ndarray, first: int) -> int:
+    """Bytes that a symbol takes."""
+    return 2 if first + len(rules) <= 1 << 16 else 4
+
+
+def stored_bytes(symbols: np.ndarray, rules: np.ndarray, first: int) -> int:
+    return len(symbols) * symbol_width(rules, first) + 12 * len(rules)
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Replace frequent pairs by new symbols: the symbols left, the rules, and the first new symbol."""
     symbols = ids.astype(np.uint32)
     first = int(symbols.max()) + 1 if len(symbols) else 0
     rules = np.zeros((0, 2), np.uint32)
+    smallest = symbols, rules
     for least in THRESHOLDS:
         if len(symbols) < 2:
             break
@@ -65,12 +76,17 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         place = np.arange(len(at)) - np.repeat(begins, np.diff(begins, append=len(at)))
         at, which = at[place % 2 == 0], which[place % 2 == 0]
+        paid = np.bincount(which, minlength=len(found)) >= min(least, 7)  # others were taken by their neighbours
+        at, which, found = at[paid[which]], (np.cumsum(paid) - 1)[which[paid[which]]], found[paid]
+        symbols = symbols.copy()
         symbols[at] = first + len(rules) + which
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
         rules = np.concatenate([rules, np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
-    return symbols, rules, first
+        if stored_bytes(symbols, rules, first) < stored_bytes(*smallest, first):
+            smallest = symbols, rules  # not so where new symbols need more bytes each
+    return *smallest, first
 
 
 def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
@@ -135,7 +151,7 @@ class Shard:
 def shard_bytes(order: int, doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """A shard file of these documents; ``ids`` are those of all in a row."""
     symbols, rules, first = compress(ids)
-    width = 2 if first + len(rules) <= 1 << 16 else 4
+    width = symbol_width(rules, first)
     header = struct.pack(HEADER, MAGIC, order, len(sizes), len(ids), len(symbols), len(rules), first, width, 0)
     arrays = (
         doc_ids.fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"),
