@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm.byte_bpe import byte_bpe_digests
 from stratum.llm.language_model import document_scores
+from stratum.llm.line_copies import shared_line_digests
 from stratum.llm.line_rules import line_rule_verdicts
 from stratum.llm.packing import packed_piece_digests
 from stratum.llm.secret_scan import secret_spans
 from stratum.llm.similarity_join import similar_documents
+from stratum.llm.token_alignment import aligned_token_digests
 from stratum.llm.token_shards import token_shard_digests
 from stratum.llm.vector_links import near_duplicate_vectors
 from stratum.llm.web_archive import archived_page_digests
@@ -59,3 +61,13 @@ def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model learnt from the documents that aren't held out."""
     return document_scores(read_table(spark, folder, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tokens of two tokenizers cover the same bytes of every document."""
+    return aligned_token_digests(read_table(spark, folder, "documents"))
+
+
+def remove_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that others repeat, as digests."""
+    return shared_line_digests(read_table(spark, folder, "documents"))
