@@ -25,6 +25,7 @@ from stratum.plans.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, publish
 from stratum.plans.layers import aggregate, convert, extract, read_silver
 from stratum.plans.quarantine import convert_with_quarantine
 from stratum.plans.reconcile import reconcile
+from stratum.plans.schemas import schema_history
 from stratum.plans.snapshots import snapshot_changes
 from stratum.plans.workflow import DatasetLayout, StepLog, refresh, refresh_many
 from stratum.session import fresh_location
@@ -298,6 +299,11 @@ def changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_changes(_responses(spark, root))
 
 
+def field_types_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and types each extract run delivered, and where types conflict."""
+    return schema_history(_responses(spark, root))
+
+
 # -- whole workflow --------------------------------------------------------------------
 
 
