@@ -33,9 +33,11 @@ from stratum.session import fresh_location
 
 MAGIC = b"TOKGRAM1"
 HEADER = ">8s8q"
+#: Symbols that fit into two bytes.
+NARROW = 1 << 16
 #: A pair must occur this often to be replaced; the smallest result of all rounds is kept.
 #: A rule takes 12 bytes, so it pays from 7 symbols of two bytes, or 4 of four.
-THRESHOLDS = (2048, 512, 128, 48, 24, 12, 7, 7, 7, 7, 7, 7, 4, 4, 4, 4, 4, 4)
+THRESHOLDS = (2048, 400, 64, 20, 12, 7, 7, 7, 7, 4, 4, 4, 4, 4)
 
 
 def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,15 +54,27 @@ def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
 
 def symbol_width(rules: np.ndarray, first: int) -> int:
     """Bytes that a symbol takes."""
-    return 2 if first + len(rules) <= 1 << 16 else 4
+    return 2 if first + len(rules) <= NARROW else 4
 
 
 def stored_bytes(symbols: np.ndarray, rules: np.ndarray, first: int) -> int:
     return len(symbols) * symbol_width(rules, first) + 12 * len(rules)
 
 
+def lasting_symbols(symbols: np.ndarray, pairs: np.ndarray) -> int:
+    """How many symbols stand in no pair that can still be replaced; later rounds can't remove them either."""
+    _, at, _ = frequent_pairs(pairs, THRESHOLDS[-1])
+    replaceable = np.zeros(len(symbols), bool)
+    replaceable[at] = replaceable[at + 1] = True
+    return len(symbols) - int(replaceable.sum())
+
+
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Replace frequent pairs by new symbols: the symbols left, the rules, and the first new symbol."""
+    """Replace frequent pairs by new symbols: the symbols left, the rules, and the first new symbol.
+
+    New symbols that fit into two bytes go to the most frequent pairs.  When none
+    are left, wider ones are only tried if the result could still get smaller.
+    """
     symbols = ids.astype(np.uint32)
     first = int(symbols.max()) + 1 if len(symbols) else 0
     rules = np.zeros((0, 2), np.uint32)
@@ -69,6 +83,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         if len(symbols) < 2:
             break
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        room = NARROW - first - len(rules)
+        if room == 0 and 4 * lasting_symbols(symbols, pairs) + 12 * len(rules) >= stored_bytes(*smallest, first):
+            break
         found, at, which = frequent_pairs(pairs, least)
         if not len(found):
             continue
@@ -76,7 +93,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         place = np.arange(len(at)) - np.repeat(begins, np.diff(begins, append=len(at)))
         at, which = at[place % 2 == 0], which[place % 2 == 0]
-        paid = np.bincount(which, minlength=len(found)) >= min(least, 7)  # others were taken by their neighbours
+        times = np.bincount(which, minlength=len(found))
+        paid = times >= min(least, 7)  # others were taken by their neighbours
+        if 0 < room < paid.sum():
+            paid[np.argsort(-times, kind="stable")[room:]] = False
         at, which, found = at[paid[which]], (np.cumsum(paid) - 1)[which[paid[which]]], found[paid]
         symbols = symbols.copy()
         symbols[at] = first + len(rules) + which
