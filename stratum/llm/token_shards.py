@@ -42,9 +42,11 @@ THRESHOLDS = (2048, 400, 64, 20, 12, 7, 7, 7, 7, 4, 4, 4, 4, 4)
 
 def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs that occur ``least`` times, where they stand, and which pair stands there."""
-    slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
+    slots = pairs * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(43)
     often = np.bincount(slots.view(np.int64), minlength=1 << 21) >= least  # a slot may count several pairs
     at = np.flatnonzero(often[slots])
+    del slots  # as large as the pairs
     distinct, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
     kept = counts >= least
     number = np.cumsum(kept) - 1
@@ -82,7 +84,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     for least in THRESHOLDS:
         if len(symbols) < 2:
             break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        pairs = symbols[:-1].astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= symbols[1:]
         room = NARROW - first - len(rules)
         if room == 0 and 4 * lasting_symbols(symbols, pairs) + 12 * len(rules) >= stored_bytes(*smallest, first):
             break
@@ -200,9 +204,11 @@ def write_token_shards(
         def written() -> pa.RecordBatch:
             nonlocal order
             keys, counts, ids = (list(x) for x in zip(*held, strict=True))
-            blob = shard_bytes(order, pa.concat_arrays(keys), np.concatenate(counts), np.concatenate(ids))
-            order += 1
             held.clear()
+            joined = np.concatenate(ids)
+            ids.clear()
+            blob = shard_bytes(order, pa.concat_arrays(keys), np.concatenate(counts), joined)
+            order += 1
             return pa.record_batch([pa.array([blob], pa.binary())], names=["shard"])
 
         for batch in batches:

@@ -24,8 +24,12 @@ def word_table(content: str) -> WordTable:
 
         tokenizer = Tokenizer.from_str(content)
         tokenizer.encode_special_tokens = True
-        return WordTable(
-            lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        )
+
+        def encode(words: list[str]) -> list[list[int]]:
+            """Ids of each word; a few thousand at a time, as the library's results take far more memory than their ids."""
+            parts = (words[at : at + 4096] for at in range(0, len(words), 4096))
+            return [x.ids for part in parts for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+        return WordTable(encode)
 
     return per_process(("tokenizer words", hashlib.sha1(content.encode()).digest()), build)
