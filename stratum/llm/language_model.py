@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from stratum.llm.arrow import row_groups
 from stratum.llm.elias_fano import EliasFano
 from stratum.llm.words import word_hashes
+from stratum.session import fresh_location
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 12_000_000
@@ -106,15 +107,51 @@ class BlockGrams:
 
 
 def packed(*arrays: np.ndarray) -> bytes:
-    """Arrays as bytes, one after another, with their sizes before them."""
-    return np.array([x.nbytes for x in arrays], "<i8").tobytes() + b"".join(x.tobytes() for x in arrays)
+    """Arrays as compressed bytes, one after another, with their sizes before them."""
+    data = b"".join(x.tobytes() for x in arrays)
+    return np.array([x.nbytes for x in arrays], "<i8").tobytes() + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def unpacked(data: pa.Scalar, *kinds: str) -> list[np.ndarray]:
     buffer = data.as_buffer()
     sizes = np.frombuffer(buffer, "<i8", len(kinds))
-    at = 8 * len(kinds) + np.append(0, np.cumsum(sizes))
-    return [np.frombuffer(buffer[int(a) : int(b)], kind) for a, b, kind in zip(at, at[1:], kinds)]
+    at = np.append(0, np.cumsum(sizes))
+    whole = pa.decompress(buffer[8 * len(kinds) :], int(at[-1]), codec="zstd")
+    return [np.frombuffer(whole[int(a) : int(b)], kind) for a, b, kind in zip(at, at[1:], kinds)]
+
+
+class ShortCodes:
+    """Two bytes instead of five for the commonest words, as successors in messages.
+
+    ``words`` are their hashes, the commonest first.  A successor is 40 bits of
+    its word's hash; the last code says that these follow in an array of their
+    own.  Bytes of codes are kept apart, which compresses better.
+    """
+
+    KINDS = ("u1", "u1", "<u4", "u1")
+    OTHER = (1 << 16) - 1
+
+    def __init__(self, words: np.ndarray):
+        self.ends = words >> np.uint64(24)
+        self.order = np.argsort(words)
+        self.sorted = words[self.order]
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The code of each word."""
+        if not len(self.sorted):
+            return np.full(len(words), self.OTHER, np.uint16)
+        at = np.minimum(np.searchsorted(self.sorted, words), len(self.sorted) - 1)
+        return np.where(self.sorted[at] == words, self.order[at], self.OTHER).astype(np.uint16)
+
+    def arrays(self, codes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        rare = ends[codes == self.OTHER]
+        return [(codes >> 8).astype("u1"), codes.astype("u1"), rare.astype("<u4"), (rare >> np.uint64(32)).astype("u1")]
+
+    def successors(self, high: np.ndarray, low: np.ndarray, rare: np.ndarray, rare_high: np.ndarray) -> np.ndarray:
+        codes = (high.astype(np.uint16) << 8) | low
+        ends = np.append(self.ends, np.uint64(0))[np.minimum(codes, len(self.ends))]
+        ends[codes == self.OTHER] = rare.astype(np.uint64) | (rare_high.astype(np.uint64) << np.uint64(32))
+        return ends
 
 
 class Trie:
@@ -225,7 +262,12 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
         return pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
     counts = texts.where("learn").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    path = fresh_location(texts.sparkSession, "word-counts")
+    counts.write.parquet(path)
+    counts = texts.sparkSession.read.parquet(path)
     total, distinct, once = (int(x or 0) for x in counts.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first())
+    # 65,535 words at most, half a megabyte.
+    common = counts.orderBy(F.desc("n"), "word").limit(ShortCodes.OTHER).select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
     dealt = texts.select(
         F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)).cast("int").alias("block"), "id", "text",
@@ -237,7 +279,8 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
         found, sizes = tokens(table["text"].combine_chunks())
         block = BlockGrams(found, sizes, order)
         counts = block.counts(np.repeat(table["learn"].to_numpy(), sizes))
-        last = block.words >> np.uint64(24)
+        short = ShortCodes(common)
+        last, codes = block.words >> np.uint64(24), short.of(block.words)
         shard = (block.words >> np.uint64(20)) % np.uint64(blocks)
         rows = []
         for k in range(blocks):
@@ -246,14 +289,15 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
             for level in range(1, order):
                 above, mine = mine, np.flatnonzero(shard[block.root[level]] == k)
                 successors = np.bincount(block.prefix[level][mine], minlength=len(block.root[level - 1]))[above]
-                ends = last[block.last[level][mine]]
-                parts += [successors.astype("<u4"), (ends & np.uint64(0xFFFFFFFF)).astype("<u4"), (ends >> np.uint64(32)).astype("u1"), counts[level][mine]]
+                ends = block.last[level][mine]
+                parts += [successors.astype("<u4"), *short.arrays(codes[ends], last[ends]), counts[level][mine]]
             rows.append(packed(*parts))
         number = table["block"][0].as_py()
         return pa.table({"shard": pa.array(range(blocks), pa.int32()), "block": pa.array([number] * blocks, pa.int32()), "asked": pa.array(rows, pa.binary())})
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [unpacked(x, "<u8", "<u4", *["<u4", "<u4", "u1", "<u4"] * (order - 1)) for x in table["asked"]]
+        short = ShortCodes(common)
+        asked = [unpacked(x, "<u8", "<u4", *["<u4", *short.KINDS, "<u4"] * (order - 1)) for x in table["asked"]]
         words, place = np.unique(np.concatenate([x[0] for x in asked]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([x[1] for x in asked]), len(words)).astype(np.int64)
         replies = [[] for _ in asked]
@@ -264,10 +308,10 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
                 reply.append(trie.counts[at])
             size = len(words)
             for level in range(order - 1):
-                parts = [x[2 + 4 * level : 6 + 4 * level] for x in asked]
+                parts = [x[2 + 6 * level : 8 + 6 * level] for x in asked]
                 contexts = [np.repeat(at, part[0]) for at, part in zip(places, parts)]
-                last = [part[1].astype(np.uint64) | (part[2].astype(np.uint64) << np.uint64(32)) for part in parts]
-                grams = distinct_grams(np.concatenate(contexts), np.concatenate(last), np.concatenate([part[3] for part in parts]))
+                last = [short.successors(*part[1:5]) for part in parts]
+                grams = distinct_grams(np.concatenate(contexts), np.concatenate(last), np.concatenate([part[5] for part in parts]))
                 trie.add_level(size, *grams)
                 size = len(grams[0])
                 for k, reply in enumerate(replies):
