@@ -4,9 +4,11 @@ All of it is Spark expressions; texts never leave the JVM.
 
 Lines are compared without regard to case, digits and white space at their ends.
 For each host, the distinct documents that hold a line are counted.  A line above
-the limit is boilerplate and is removed; a document that little is left of is
-rejected.  Copies of one document would make all its lines look like boilerplate,
-so documents that hold the same set of lines count once.
+the limit, which grows with the host, is boilerplate and is removed; a document
+that little is left of is rejected.  Copies of one document would make all its
+lines look like boilerplate, so documents that hold the same set of lines count
+once.  Near copies do deplete each other: of depleted documents that lose the same
+lines, the one with the smallest id stays, and keeps them.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from stratum.session import checkpoint_root
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"\x20\x09-\x0D"
-#: Documents of one host that may hold a line.
+#: Documents of one host that may hold a line, or the share of them where that is more.
 MAX_DOCUMENTS = 10
+MAX_SHARE = 0.01
 #: A document is depleted when fewer characters, or a smaller share of them, are left.
 MIN_CHARS_LEFT = 50
 MIN_SHARE_LEFT = 0.2
@@ -130,15 +133,18 @@ def boilerplate_lines(
     ``page`` is a hash of all line keys, the same for copies.
     """
     lines = line_keys(_text(text_column), F.col(host_column))
-    pages = docs.select(F.col(id_column).alias("id"), _distinct_keys(lines).alias("keys")).withColumn("page", F.xxhash64("keys"))
+    pages = docs.select(F.col(id_column).alias("id"), F.xxhash64(host_column).alias("host"), _distinct_keys(lines).alias("keys")).withColumn("page", F.xxhash64("keys"))
     # explode_outer keeps Spark from computing the keys twice.
-    held = pages.select("id", "page", F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
+    held = pages.select("id", "page", "host", F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
+    hosts = docs.groupBy(F.xxhash64(host_column).alias("host")).agg((MAX_SHARE * F.count(F.lit(1))).alias("share"))
     frequent = (
-        held.groupBy("key", "page")
+        held.groupBy("key", "page", "host")
         .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("key")
+        .groupBy("key", "host")
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > max_documents)
+        .join(hosts, "host")
+        .where("documents > share")
     )
     return held.join(frequent, "key", "left_semi").groupBy("id", "page").agg(F.collect_set("key").alias("keys"))
 
@@ -155,9 +161,12 @@ def judge_documents(
     """Statistics, ``boilerplate`` (line keys), ``chars_left`` without it, ``base_failed`` and ``kept`` for every row.
 
     ``base_failed``: under ten words, or over a fifth of them in repeated
-    windows.  ``kept``: not so, and not depleted.  Every row is judged by its own
-    text, also if its id is null or repeated.  A null host is a host of its own.
+    windows.  ``kept``: not so, and not depleted, or the first of the depleted
+    documents that lose the same lines; that one has no boilerplate.  Every row
+    is judged by its own text, also if its id is null or repeated.  A null host
+    is a host of its own.
     """
+    checkpoint_root(docs.sparkSession)
     found = boilerplate_lines(docs, max_documents, id_column, text_column, host_column).withColumnsRenamed({"id": "found_id", "page": "found_page"})
     rows = word_statistics(docs, id_column, text_column, host_column).withColumnRenamed(id_column, "id").withColumn("page", F.xxhash64(_distinct_keys(F.col("lines"))))
     left = F.aggregate(
@@ -170,13 +179,23 @@ def judge_documents(
     depleted = F.col("keys").isNotNull() & (
         (F.col("chars_left") < min_chars_left) | (F.col("chars_left") < min_share_left * F.col("word_chars"))
     )
-    return (
+    # Stored: the word statistics would be computed again for the choice among depleted documents.
+    judged = (
         rows.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("page") == F.col("found_page")), "left")
         .withColumn("chars_left", left)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ~depleted)
-        .drop("lines", "page", "found_id", "found_page")
-        .withColumnRenamed("keys", "boilerplate")
+        .withColumn("depleted", depleted)
+        .drop("lines", "found_id", "found_page")
+        .checkpoint()
+    )
+    firsts = judged.where("depleted AND NOT base_failed").groupBy(F.xxhash64(F.sort_array("keys")).alias("lost")).agg(F.min(F.struct("id", "page")).alias("first"))
+    chosen = firsts.select(F.col("first.id").alias("found_id"), F.col("first.page").alias("found_page"))
+    first = F.col("found_page").isNotNull()
+    return (
+        judged.join(chosen, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("page") == F.col("found_page")), "left")
+        .withColumn("kept", ~F.col("base_failed") & (~F.col("depleted") | first))
+        .withColumn("boilerplate", F.when(~first, F.col("keys")))
+        .drop("page", "keys", "depleted", "found_id", "found_page")
         .withColumnRenamed("id", id_column)
     )
 
@@ -187,17 +206,15 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     Documents have the columns ``doc_id``, ``text`` and ``source``.  ``n_chars``
     is brought up to date where there is such a column.
     """
-    checkpoint_root(docs.sparkSession)
-    # Computed once and stored: a filter pushed below would repeat the word statistics.
     # The key is never null, and rows that share it are equal and judged alike.
     key = F.xxhash64("doc_id", "text", "source")
-    judged = judge_documents(docs.select(key.alias("doc_id"), "text", "source"), **options).select(F.col("doc_id").alias("judged_key"), "kept", "boilerplate").checkpoint()
-    kept = judged.where("kept").groupBy("judged_key").agg(F.first("boilerplate").alias("boilerplate_keys"))
-    rows = docs.join(kept, key == F.col("judged_key"))
+    judged = judge_documents(docs.select(key.alias("doc_id"), "text", "source"), **options).select(F.col("doc_id").alias("_judged_key"), "kept", "boilerplate")
+    kept = judged.where("kept").groupBy("_judged_key").agg(F.first("boilerplate").alias("_boilerplate_keys"))
+    rows = docs.join(kept, key == F.col("_judged_key"))
     lines = F.arrays_zip(F.split("text", "\n").alias("line"), line_keys(F.col("text"), F.col("source")).alias("found"))
-    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate_keys", x["found"]["key"]), F.lit(False)))
+    left = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_boilerplate_keys", x["found"]["key"]), F.lit(False)))
     plain = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
-    cleaned = rows.withColumn("text", F.when(F.col("boilerplate_keys").isNull(), F.col("text")).otherwise(plain))
+    cleaned = rows.withColumn("text", F.when(F.col("_boilerplate_keys").isNull(), F.col("text")).otherwise(plain))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

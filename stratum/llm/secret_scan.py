@@ -9,6 +9,7 @@ second.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,16 @@ def labelled_strings(docs: DataFrame, random_strings: int = 4096, sample_documen
     """Samples to learn from: ``text`` and ``is_random``.
 
     Random ones are digests of numbers, in hexadecimal and in base 64.  Ordinary
-    ones are the words of at most ``sample_documents`` documents, but for those
-    with a digit between letters, which may be secrets.
+    ones are the words of at most ``sample_documents`` documents, those whose
+    ids have the smallest hashes, but for words with a digit between letters,
+    which may be secrets.
     """
     digests = docs.sparkSession.range(random_strings).select(F.sha2(F.col("id").cast("string"), 256).alias("hex"))
     forms = F.array(F.substring("hex", 1, 40), F.replace(F.base64(F.unhex("hex")), F.lit("="), F.lit("")))
     random = digests.select(F.explode(forms).alias("text"), F.lit(True).alias("is_random"))
-    words = docs.select("text").limit(sample_documents).select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{6,}"), F.lit(0))).alias("text"))
+    chosen = F.xxhash64("doc_id")
+    last = docs.select(chosen.alias("hash")).orderBy("hash").limit(sample_documents).agg(F.max("hash")).first()[0]
+    words = docs.where(chosen <= F.lit(last)).select("text").limit(sample_documents).select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{6,}"), F.lit(0))).alias("text"))
     ordinary = words.where(~F.col("text").rlike("[A-Za-z][0-9]+[A-Za-z]")).select("text", F.lit(False).alias("is_random"))
     return random.unionByName(ordinary)
 
@@ -80,6 +84,26 @@ def randomness(text: Column, ratios: list[float]) -> Column:
     return F.transform(F.array(places), total)[0]
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """The numbers up to each one, combined by addition or by their maximum.
+
+    An array that grows is copied for every number, so numbers are combined in
+    blocks first.
+    """
+
+    def grown(values: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda seen, x: F.concat(seen, F.array(combine(F.element_at(seen, -1), value(x)))))
+
+    def joined(parts: Column) -> Column:
+        before = F.array(grown(parts, lambda part: F.element_at(part, -1)))
+        return F.transform(before, lambda before: F.flatten(F.transform(
+            parts, lambda part, k: F.transform(F.slice(part, 2, F.size(part)), lambda x: combine(x, F.get(before, k)))
+        )))[0]
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(block))
+    return F.transform(F.array(F.transform(starts, lambda at: grown(F.slice(numbers, at, block), lambda x: x))), joined)[0]
+
+
 def _matches(text: Column, kind: int, name: str, pattern: str, holds, group: int) -> Column:
     """Spans of the matches of ``pattern`` for which ``holds(group's text)``: start, kind, end and name.
 
@@ -94,10 +118,7 @@ def _matches(text: Column, kind: int, name: str, pattern: str, holds, group: int
     )
 
     def placed(parts: Column) -> Column:
-        ends = F.aggregate(
-            parts, F.array(F.lit(0)),
-            lambda seen, p: F.concat(seen, F.array(F.element_at(seen, -1) + p["gap"] + p["size"])),
-        )
+        ends = running(F.transform(parts, lambda p: p["gap"] + p["size"]), lambda a, b: a + b)
         return F.transform(
             F.array(ends),
             lambda ends: F.filter(
@@ -105,7 +126,7 @@ def _matches(text: Column, kind: int, name: str, pattern: str, holds, group: int
                     parts,
                     lambda p, i: F.when(
                         holds(p["told"]),
-                        F.struct((F.get(ends, i + 1) - p["size"]).alias("start"), F.lit(kind).alias("kind"), F.get(ends, i + 1).alias("end"), F.lit(name).alias("name")),
+                        F.struct((F.get(ends, i) - p["size"]).alias("start"), F.lit(kind).alias("kind"), F.get(ends, i).alias("end"), F.lit(name).alias("name")),
                     ),
                 ),
                 lambda span: span.isNotNull(),
@@ -123,7 +144,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = LEAS
 
     A span has ``start`` and ``end`` (code points, end not included) and
     ``name``: ``assign``, ``access``, ``hex``, or ``random`` for a string that
-    the models find random and no other span holds.  Existing columns stay.
+    the models find random and no other span holds as a whole.  Existing columns stay.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     # A quick test for each pattern leaves most texts unsplit.
@@ -140,22 +161,45 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = LEAS
         text.rlike(CANDIDATE) & likely,
         _matches(text, 3, "random", CANDIDATE, lambda told: randomness(told, ratios) >= least_ratio, 0),
     ).otherwise(F.expr(NO_SPANS))
-    found = docs.withColumns({"_fixed": F.concat(*fixed), "_odd": odd})
-    new = F.filter("_odd", lambda o: ~F.exists("_fixed", lambda f: (f["start"] < o["end"]) & (o["start"] < f["end"])))
-    return found.withColumn("secrets", F.sort_array(F.concat("_fixed", new))).drop("_fixed", "_odd")
+    found = docs.withColumn("_spans", F.sort_array(F.concat(*fixed, odd)))
+
+    def uncovered(spans: Column) -> Column:
+        """The spans but for random ones within a fixed one, which starts with them at the latest."""
+        reached = running(F.transform(spans, lambda s: F.when(s["kind"] == 3, 0).otherwise(s["end"])), F.greatest)
+        return F.transform(F.array(reached), lambda reached: F.filter(spans, lambda s, i: (s["kind"] != 3) | (F.get(reached, i) < s["end"])))[0]
+
+    several = F.size("_spans") > 1
+    return found.withColumn("secrets", F.when(several, uncovered(F.col("_spans"))).otherwise(F.col("_spans"))).drop("_spans")
+
+
+def redact(text: Column, secrets: Column, mark: str = "[secret]", block: int = 256) -> Column:
+    """``text`` with ``mark`` in place of every span; spans that overlap are replaced together.
+
+    Finding a position takes longer the further back it is, so the text is cut
+    once for every ``block`` spans, and then each piece of it.
+    """
+
+    def named(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)``, with the value computed once."""
+        return F.transform(F.array(value), use)[0]
+
+    def replaced(reached: Column) -> Column:
+        gaps = F.transform(secrets, lambda s, i: F.struct(F.coalesce(F.get(reached, i - 1), F.lit(0)).alias("start"), s["start"].alias("end")))
+        parts = named(gaps, lambda gaps: F.transform(F.sequence(F.lit(1), F.size(gaps), F.lit(block)), lambda at: named(F.slice(gaps, at, block), piece)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(reached, -1) + 1, F.length(text)))
 
+    def piece(part: Column) -> Column:
+        first, last = F.element_at(part, 1)["start"], F.element_at(part, -1)["end"]
 
-def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
-    """``text`` with ``mark`` in place of every span; spans that overlap are replaced together."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        def told(cut: Column) -> Column:
+            return F.array_join(F.transform(part, lambda gap: F.when(
+                gap["end"] >= gap["start"], F.concat(F.substring(cut, gap["start"] - first + 1, gap["end"] - gap["start"]), F.lit(mark))
+            ).otherwise("")), "")
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit(mark))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("out"))
+        return named(F.substring(text, first + 1, F.greatest(last - first, F.lit(0))), told)
 
-    rest = F.aggregate(secrets, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(text)
+    reached = running(F.transform(secrets, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(secrets) > 0, named(reached, replaced)).otherwise(text)
 
 
 def _told(spans: Column) -> Column:
