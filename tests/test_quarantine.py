@@ -3,6 +3,7 @@ import json
 import pytest
 
 from stratum.plans import jobs
+from stratum.plans.quarantine import checked_records
 from tests import brute
 from tests.conftest import data_dir
 
@@ -52,3 +53,18 @@ def test_malformed_records_are_set_aside(spark, folder):
     want = list(expected(brute.table(data_dir(folder), "bronze_lines")))
     assert any(r[2] for r in want) and not all(r[2] for r in want)
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_repeated_names_and_very_long_lines_are_valid(spark):
+    tags = ",".join(["123456789"] * 1_800_000)  # 18 MB
+    lines = [
+        '{"id":"1","id":"2"}', '{"id":"3","x":{"c":1,"c":2}}', f'{{"id":"4","tags":[{tags}]}}', '{"id":"5"} {"id":"6"}', '{"id":"7",}',
+        '[{"id":"8"}, "{\\"id\\":\\"9\\"}", null, 5]', '"{}"', "{'id':'10'}", '{"id":"11","latitude":NaN}', '{"id":"12","latitude":"1"}', "", None, '{"id":"13"', "[]",
+    ]
+    schema = spark.createDataFrame([], "id string, latitude double, tags array<string>").schema
+    found = checked_records(spark.createDataFrame(list(enumerate(lines)), "line_id int, line string"), schema, ["line_id"])
+    good = {(r["line_id"], r["element_index"]): r["malformed"] for r in found.select("line_id", "element_index", "malformed").collect()}
+    assert good == {
+        (0, 0): False, (1, 0): False, (2, 0): False, (3, 0): True, (4, 0): True, (5, 0): False, (5, 1): True, (5, 2): True, (5, 3): True,
+        (6, 0): True, (7, 0): True, (8, 0): True, (9, 0): True, (10, 0): True, (11, 0): True, (12, 0): True,
+    }
