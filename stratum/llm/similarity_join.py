@@ -44,9 +44,6 @@ LEAF = 32
 BLOCK = 2000
 #: Seeds whose buckets are looked at first.
 FIRST_SEEDS = 3
-#: Rows of a few numbers each, 20 MB at most, that are sent to every executor rather than
-#: shuffling texts or sets to them.
-MOST_SENT = 500_000
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -237,11 +234,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def sent_if_small(rows: DataFrame) -> DataFrame:
-    """Stored rows, marked for a broadcast join if there are ``MOST_SENT`` at most."""
-    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
-
-
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For every document ``n_shingles`` and ``component_id``, the smallest id reachable by similar documents.
 
@@ -259,7 +251,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     met = stored(met.drop("size").join(buckets_to_compare(met), "bucket"), "buckets")
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    wanted = sent_if_small(stored(met.select("id").distinct(), "wanted"))
+    # Ids may be many, so texts and sets always go to them by a shuffle; the lists are what tasks hash.
+    wanted = met.select("id").distinct().hint("shuffle_hash")
     sets = stored(with_sets(texts.join(wanted, "id", "left_semi").distinct()), "shingle-sets")
 
     # Most similar sets meet under the first seeds; under the others, only
@@ -273,7 +266,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
             now = now.join(connected_components(known), "id", "left").withColumn("component", F.coalesce("component", "id"))
             open_buckets = now.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
             now = now.join(open_buckets.select("bucket"), "bucket", "left_semi")
-        members = sent_if_small(stored(in_blocks(now), "members"))
+        members = in_blocks(now).hint("shuffle_hash")
         found = stored(link_buckets(sets.join(members, "id")), "links")
         known = found if known is None else known.unionByName(found)
     same = full.join(classes.select("same", "representative"), "same").select(F.col("id").alias("a"), F.col("representative").alias("b"))
