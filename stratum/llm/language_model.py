@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -221,16 +221,25 @@ def _at(values: np.ndarray, places: np.ndarray, otherwise: int) -> np.ndarray:
     return np.where(places >= 0, values[np.maximum(places, 0)], otherwise).astype(np.uint16)
 
 
-def distinct_grams(first: np.ndarray, last: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted contexts and successors that were seen, each once, with the sum of their counts."""
-    keep = np.flatnonzero((seen > 0) & (first >= 0))
-    order = keep[np.argsort((first[keep].astype(np.uint64) << np.uint64(40)) | last[keep])]
-    first, last, seen = first[order], last[order], seen[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (first[1:] != first[:-1]) | (last[1:] != last[:-1])
-    starts = np.flatnonzero(new)
-    sums = np.add.reduceat(seen.astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
-    return first[starts], last[starts], sums
+def distinct_grams(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted contexts and successors that were seen, each once, with the sum of their counts.
+
+    Each part has contexts, successors and counts.  Both of the former go into
+    one integer at once, as a shard's n-grams take most of a task's memory.
+    """
+    keys, seen = [], []
+    for first, last, counts in parts:
+        keep = np.flatnonzero((counts > 0) & (first >= 0))
+        keys.append((first[keep].astype(np.uint64) << np.uint64(40)) | last[keep])
+        seen.append(counts[keep])
+    keys, seen = np.concatenate(keys), np.concatenate(seen)
+    order = np.argsort(keys)
+    keys, seen = keys[order], seen[order]
+    del order
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = np.add.reduceat(seen, starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
+    keys = keys[starts]
+    return (keys >> np.uint64(40)).astype(np.int64), keys & np.uint64((1 << 40) - 1), sums
 
 
 def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -311,9 +320,10 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
                 parts = [x[2 + 6 * level : 8 + 6 * level] for x in asked]
                 contexts = [np.repeat(at, part[0]) for at, part in zip(places, parts)]
                 last = [short.successors(*part[1:5]) for part in parts]
-                grams = distinct_grams(np.concatenate(contexts), np.concatenate(last), np.concatenate([part[5] for part in parts]))
+                grams = distinct_grams(zip(contexts, last, [part[5] for part in parts]))
                 trie.add_level(size, *grams)
                 size = len(grams[0])
+                del grams
                 for k, reply in enumerate(replies):
                     reply.append(trie.spare(level, places[k]))
                     places[k] = trie.find(level, contexts[k], last[k])
