@@ -5,6 +5,25 @@ from __future__ import annotations
 import numpy as np
 
 
+#: For each byte, the places of its set bits, in order.
+_SET_BITS = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") == 0, axis=1, kind="stable")
+_SET_BITS = _SET_BITS.astype(np.uint8).ravel()
+#: A word with the same byte eight times over.
+_ONE, _TOP, _PAIRS, _FOURS, _HALVES = (np.uint64(byte * 0x0101010101010101) for byte in (0x01, 0x80, 0x55, 0x33, 0x0F))
+
+
+def nth_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Place of the set bit of each 64-bit word that has ``n`` others below it."""
+    n = n.astype(np.uint64)
+    sums = words - ((words >> np.uint64(1)) & _PAIRS)
+    sums = (sums & _FOURS) + ((sums >> np.uint64(2)) & _FOURS)
+    sums = ((sums + (sums >> np.uint64(4))) & _HALVES) * _ONE  # in each byte, the set bits up to its end
+    shift = np.bitwise_count(((n * _ONE | _TOP) - sums) & _TOP).astype(np.uint64) << np.uint64(3)
+    byte = (words >> shift) & np.uint64(255)
+    n -= ((sums << np.uint64(8)) >> shift) & np.uint64(255)
+    return (shift + _SET_BITS[(byte << np.uint64(3)) | n]).astype(np.int64)
+
+
 class EliasFano:
     """A non-decreasing sequence: low bits stored as they are, high bits in unary.
 
@@ -16,7 +35,8 @@ class EliasFano:
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.arrays = arrays
         self.size, self.shift = (int(x) for x in arrays["shape"])
-        self.low, self.unary, self.before = arrays["low"], arrays["unary"], arrays["before"]
+        self.low, self.unary, self.before = (np.asarray(arrays[name]) for name in ("low", "unary", "before"))
+        self.ones = np.arange(len(self.before)) * 64 - self.before
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
@@ -34,48 +54,45 @@ class EliasFano:
 
     def _after_zero(self, count: np.ndarray) -> np.ndarray:
         """How many values stand before the zero of this number, counted from 1; 0 gives 0."""
-        word = np.searchsorted(self.before, count, side="left") - 1
-        word = np.maximum(word, 0)
-        left = count - self.before[word]
-        zeros = ~self.unary[word]
-        place = np.zeros(len(count), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):  # halve the word that holds the zero
-            part = np.bitwise_count((zeros >> place.astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)
-            further = part < left
-            left = np.where(further, left - part, left)
-            place += np.where(further, width, 0)
+        count = np.maximum(count, 0)
+        real = np.maximum(count, 1)
+        word = np.searchsorted(self.before, real, side="left") - 1
+        place = nth_bit(~self.unary[word], real - self.before[word] - 1)
         return np.where(count > 0, word * 64 + place + 1 - count, 0)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Place of the first element that is not below each value (its successor); the size if none is."""
+    def _search(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each value's successor, where the values with its high part end, and its low part."""
         values = np.asarray(values, np.uint64)
         last = int(self.before[-1])
         high = (values >> np.uint64(self.shift)).astype(np.int64)
         beyond = high + 1 > last
         high = np.minimum(high, last - 1)
-        low, end = self._after_zero(high), np.minimum(self._after_zero(high + 1), self.size)
-        stop = end.copy()
-        wanted = values & np.uint64((1 << self.shift) - 1)
-        while True:
-            open_ = low < end
-            if not open_.any():
-                break
-            middle = (low + end) // 2
-            below = open_ & (self.low[np.minimum(middle, max(0, self.size - 1))] < wanted)
-            low, end = np.where(below, middle + 1, low), np.where(open_ & ~below, middle, end)
-        return np.where(beyond, self.size, np.minimum(low, stop))
+        low, stop = self._after_zero(high), np.minimum(self._after_zero(high + 1), self.size)
+        wanted = (values & np.uint64((1 << self.shift) - 1)).astype(self.low.dtype)
+        rest = np.flatnonzero(low < stop)
+        start, end, part = low[rest], stop[rest], wanted[rest]
+        while len(rest):  # few high parts have many values, so most searches end soon
+            middle = (start + end) >> 1
+            below = self.low[middle] < part
+            start, end = np.where(below, middle + 1, start), np.where(below, end, middle)
+            low[rest] = start
+            more = np.flatnonzero(start < end)
+            rest, start, end, part = rest[more], start[more], end[more], part[more]
+        return np.where(beyond, self.size, np.minimum(low, self.size)), stop, wanted
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Place of the first element that is not below each value (its successor); the size if none is."""
+        return self._search(values)[0]
+
+    def find_equal(self, values: np.ndarray) -> np.ndarray:
+        """Place of the first element that equals each value; -1 if none does."""
+        if not self.size:
+            return np.full(len(values), -1, np.int64)
+        at, stop, wanted = self._search(values)
+        return np.where((at < stop) & (self.low[np.minimum(at, self.size - 1)] == wanted), at, -1)
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""
-        ones = np.arange(len(self.before)) * 64 - self.before
-        word = np.searchsorted(ones, places, side="right") - 1
-        left = places - ones[word] + 1
-        bits = self.unary[word]
-        place = np.zeros(len(places), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            part = np.bitwise_count((bits >> place.astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.int64)
-            further = part < left
-            left = np.where(further, left - part, left)
-            place += np.where(further, width, 0)
-        high = word * 64 + place - places
+        word = np.searchsorted(self.ones, places, side="right") - 1
+        high = word * 64 + nth_bit(self.unary[word], places - self.ones[word]) - places
         return (high.astype(np.uint64) << np.uint64(self.shift)) | self.low[places].astype(np.uint64)

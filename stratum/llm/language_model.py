@@ -1,10 +1,11 @@
 """Scoring texts with an n-gram language model that is kept in sharded tries.
 
 The model is too large for one machine, so it is dealt into shards by the first
-word of each n-gram, and texts into blocks.  A block asks each shard for the
-n-grams that it holds, together with how often its own texts for learning have
-them.  The shard adds these counts up into a trie, answers every block from it,
-and the blocks score their texts.
+word of each n-gram, and texts into blocks.  A shard has a range of the words'
+hashes, so its n-grams stand together in a block's sorted ones.  A block asks
+each shard for the n-grams that it holds, together with how often its own texts
+for learning have them.  The shard adds these counts up into a trie, answers
+every block from it, and the blocks score their texts.
 
 A trie has one level of sorted integers in Elias-Fano form for each length of
 n-gram: words, their successors, the successors of these pairs, and so on.  A
@@ -68,7 +69,35 @@ def quantise(p: np.ndarray) -> np.ndarray:
 
 
 def restore(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes > 0, 10.0 ** ((codes.astype(np.float64) - 65535) / STEPS), 0.0)
+    every = 10.0 ** ((np.arange(65536.0) - 65535) / STEPS)
+    every[0] = 0
+    return every[codes]
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and the place of each element among them.
+
+    The elements' numbers are sorted as the lower bits of their keys, which is
+    much faster than to sort numbers by key.  If the keys leave too few bits
+    free, their own lowest give way; where that puts keys out of order, they are
+    sorted plainly.
+    """
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    bits = len(keys).bit_length()
+    cut = max(0, int(keys.max()).bit_length() + bits - 64)
+    numbered = (keys >> np.uint64(cut)) << np.uint64(bits)
+    numbered |= np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
+    order = (numbered & np.uint64((1 << bits) - 1)).astype(np.int64)
+    ordered = keys[order] if cut else numbered >> np.uint64(bits)
+    del numbered
+    if cut and (ordered[1:] < ordered[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], places
 
 
 class BlockGrams:
@@ -77,34 +106,42 @@ class BlockGrams:
     ``grams[k]`` says which n-gram of k + 1 words ends at each token; ends of
     texts stand before a text's first word.  Those of two words and more are in
     order of ``prefix``, the place of the n-gram without its last word, and
-    ``last`` is the place of that word.  ``root`` is the place of the first word.
+    ``last`` is the place of that word.  ``sizes[k]`` is their number.
     """
 
     def __init__(self, found: np.ndarray, sizes: np.ndarray, order: int):
         starts = np.cumsum(sizes) - sizes
-        self.words, place = np.unique(np.append(found, END), return_inverse=True)
-        size = np.uint64(len(self.words))
-        self.grams, self.prefix, self.last, self.root = [place[:-1]], [None], [None], [np.arange(len(self.words))]
+        self.words, place = distinct_keys(np.append(found, END))
+        bits = np.uint64(len(self.words).bit_length())
+        self.grams, self.prefix, self.last, self.sizes = [place[:-1]], [None], [None], [len(self.words)]
         before = place  # its last element is the n-gram of ends alone
         for _ in range(1, order):
             context = np.roll(before[:-1], 1)
             context[starts] = before[-1]
-            keys = np.append(context, before[-1]).astype(np.uint64) * size + place.astype(np.uint64)
-            distinct, before = np.unique(keys, return_inverse=True)
+            keys = (np.append(context, before[-1]).astype(np.uint64) << bits) | place.astype(np.uint64)
+            keys, before = distinct_keys(keys)
             self.grams.append(before[:-1])
-            self.prefix.append((distinct // size).astype(np.int64))
-            self.last.append((distinct % size).astype(np.int64))
-            self.root.append(self.root[-1][self.prefix[-1]])
+            self.prefix.append((keys >> bits).astype(np.int64))
+            self.last.append((keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
+            self.sizes.append(len(keys))
 
         self.at = np.arange(len(found)) - np.repeat(starts, sizes)
 
     def counts(self, learnt: np.ndarray) -> list[np.ndarray]:
         """How often the chosen tokens end each n-gram; those with more than one end before the first word don't count."""
         return [
-            np.bincount(gram[learnt & (self.at >= k - 1)], minlength=len(root)).astype("<u4")
-            for k, (gram, root) in enumerate(zip(self.grams, self.root))
+            np.bincount(gram[learnt & (self.at >= k - 1)], minlength=size).astype("<u4")
+            for k, (gram, size) in enumerate(zip(self.grams, self.sizes))
         ]
 
+    def shards(self, number: int) -> list[list[slice]]:
+        """For each shard, where its n-grams of each length stand."""
+        shard = ((self.words >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)
+        bounds = [np.searchsorted(shard, np.arange(number + 1, dtype=np.uint64))]
+        for prefix in self.prefix[1:]:
+            bounds.append(np.searchsorted(prefix, bounds[-1]))
+        return [[slice(int(x[k]), int(x[k + 1])) for x in bounds] for k in range(number)]
+
 
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays as compressed bytes, one after another, with their sizes before them."""
@@ -159,7 +196,8 @@ class Trie:
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, folder: str):
         self.folder = folder
-        self.words = self._mapped("words", EliasFano.of(words >> np.uint64(1)))
+        self.least = words[0] if len(words) else np.uint64(0)
+        self.words = self._mapped("words", EliasFano.of((words - self.least) >> np.uint64(1)))
         self.counts = counts
         self.levels: list[tuple[EliasFano, EliasFano, np.ndarray, np.ndarray]] = []
 
@@ -190,21 +228,22 @@ class Trie:
 
     def find_words(self, words: np.ndarray) -> np.ndarray:
         """Places of words that the trie holds."""
-        return self.words.find(words >> np.uint64(1))
+        return self.words.find((words - self.least) >> np.uint64(1))
+
+    def find(self, level: int, contexts: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Place of each successor; -1 where it, or its context, isn't there.
 
-    def find(self, level: int, contexts: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Place of each successor within its context's range; -1 where it, or the context, isn't there."""
+        ``sizes`` says how many of ``last`` are asked for after each context.
+        The pointers are read once a context; one without successors needs no search.
+        """
         starts, successors = self.levels[level][:2]
-        found = np.full(len(contexts), -1, np.int64)
         known = np.flatnonzero(contexts >= 0)
-        if not successors.size or not len(known):
-            return found
-        context = contexts[known]
-        wanted = (context.astype(np.uint64) << np.uint64(40)) | last[known]
-        at = successors.find(wanted)
-        inside = (at >= starts.at(context)) & (at < starts.at(context + 1))
-        at = np.minimum(at, successors.size - 1)
-        found[known] = np.where(inside & (successors.at(at) == wanted), at, -1)
+        followed = np.zeros(len(contexts), bool)
+        followed[known] = starts.at(contexts[known]) < starts.at(contexts[known] + 1)
+        asked = np.flatnonzero(np.repeat(followed, sizes))
+        context = np.repeat(contexts[followed], sizes[followed]).astype(np.uint64)
+        found = np.full(len(last), -1, np.int64)
+        found[asked] = successors.find_equal((context << np.uint64(40)) | last[asked])
         return found
 
     def spare(self, level: int, contexts: np.ndarray) -> np.ndarray:
@@ -290,16 +329,13 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
         counts = block.counts(np.repeat(table["learn"].to_numpy(), sizes))
         short = ShortCodes(common)
         last, codes = block.words >> np.uint64(24), short.of(block.words)
-        shard = (block.words >> np.uint64(20)) % np.uint64(blocks)
+        successors = [np.bincount(prefix, minlength=above).astype("<u4") for prefix, above in zip(block.prefix[1:], block.sizes)]
         rows = []
-        for k in range(blocks):
-            mine = np.flatnonzero(shard == k)
-            parts = [block.words[mine], counts[0][mine]]
+        for mine in block.shards(blocks):
+            parts = [block.words[mine[0]], counts[0][mine[0]]]
             for level in range(1, order):
-                above, mine = mine, np.flatnonzero(shard[block.root[level]] == k)
-                successors = np.bincount(block.prefix[level][mine], minlength=len(block.root[level - 1]))[above]
-                ends = block.last[level][mine]
-                parts += [successors.astype("<u4"), *short.arrays(codes[ends], last[ends]), counts[level][mine]]
+                ends = block.last[level][mine[level]]
+                parts += [successors[level - 1][mine[level - 1]], *short.arrays(codes[ends], last[ends]), counts[level][mine[level]]]
             rows.append(packed(*parts))
         number = table["block"][0].as_py()
         return pa.table({"shard": pa.array(range(blocks), pa.int32()), "block": pa.array([number] * blocks, pa.int32()), "asked": pa.array(rows, pa.binary())})
@@ -307,7 +343,7 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         short = ShortCodes(common)
         asked = [unpacked(x, "<u8", "<u4", *["<u4", *short.KINDS, "<u4"] * (order - 1)) for x in table["asked"]]
-        words, place = np.unique(np.concatenate([x[0] for x in asked]), return_inverse=True)
+        words, place = distinct_keys(np.concatenate([x[0] for x in asked]))
         counts = np.bincount(place, np.concatenate([x[1] for x in asked]), len(words)).astype(np.int64)
         replies = [[] for _ in asked]
         with tempfile.TemporaryDirectory() as folder:
@@ -318,15 +354,14 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
             size = len(words)
             for level in range(order - 1):
                 parts = [x[2 + 6 * level : 8 + 6 * level] for x in asked]
-                contexts = [np.repeat(at, part[0]) for at, part in zip(places, parts)]
                 last = [short.successors(*part[1:5]) for part in parts]
-                grams = distinct_grams(zip(contexts, last, [part[5] for part in parts]))
+                grams = distinct_grams((np.repeat(at, part[0]), ends, part[5]) for at, ends, part in zip(places, last, parts))
                 trie.add_level(size, *grams)
                 size = len(grams[0])
                 del grams
                 for k, reply in enumerate(replies):
                     reply.append(trie.spare(level, places[k]))
-                    places[k] = trie.find(level, contexts[k], last[k])
+                    places[k] = trie.find(level, places[k], parts[k][0], last[k])
                     reply.append(trie.codes(level, places[k]))
             del trie
         replies = [packed(*reply) for reply in replies]
@@ -338,13 +373,13 @@ def score_texts(texts: DataFrame, order: int = ORDER) -> DataFrame:
         texts = texts.combine_chunks()
         found, sizes = tokens(texts["text"].combine_chunks())
         block = BlockGrams(found, sizes, order)
-        shard = (block.words >> np.uint64(20)) % np.uint64(blocks)
+        shards = block.shards(blocks)
         counts = np.zeros(len(block.words), np.int64)
-        spare = [np.zeros(len(root), np.uint16) for root in block.root[:-1]]
-        codes = [np.zeros(len(root), np.uint16) for root in block.root[1:]]
+        spare = [np.zeros(size, np.uint16) for size in block.sizes[:-1]]
+        codes = [np.zeros(size, np.uint16) for size in block.sizes[1:]]
         for k, data in zip(answers["shard"].to_pylist(), answers["answered"]):
             parts = unpacked(data, "<i8", *["<u2", "<u2"] * (order - 1))
-            mine = [shard[root] == k for root in block.root]
+            mine = shards[k]
             counts[mine[0]] = parts[0]
             for level in range(order - 1):
                 spare[level][mine[level]], codes[level][mine[level + 1]] = parts[1 + 2 * level], parts[2 + 2 * level]

@@ -11,6 +11,10 @@ BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _ODD = 0x9E3779B97F4A7C15
+#: What each byte adds to its word's hash, before its place counts; nothing for white space.
+_TERMS = (LOWER.astype(np.uint64) + np.uint64(0x51)) * np.uint64(0xD6E8FEB86659FD93)
+_TERMS ^= _TERMS >> np.uint64(32)
+_TERMS[BLANK] = 0
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -45,9 +49,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers = np.full(int(place.max()) + 1, _ODD, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    terms = (LOWER[text].astype(np.uint64) + np.uint64(0x51)) * np.uint64(0xD6E8FEB86659FD93)
-    terms ^= terms >> np.uint64(32)
+    terms = _TERMS[text]
     terms *= powers[place]
-    terms[blank] = 0
     counts = np.diff(np.searchsorted(starts, offsets))
     return mixed(np.add.reduceat(terms, starts)), counts
